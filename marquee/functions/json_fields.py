@@ -79,3 +79,13 @@ def leading_number(v: Column, sql_type: str = "decimal(12,2)") -> Column:
     from_number = F.when(is_number_type(t), F.try_variant_get(v, "$", sql_type))
     from_text = F.when((t == "STRING") & (digits != ""), digits.try_cast(sql_type))
     return F.coalesce(from_number, from_text)
+
+
+def as_array(v: Column) -> Column:
+    """A JSON array as ``array<variant>``; NULL when the value is not an array."""
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
+def all_objects(arr: Column) -> Column:
+    """True when every element of an ``array<variant>`` is a JSON object."""
+    return F.forall(arr, lambda x: F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)))
