@@ -75,7 +75,7 @@ def authorize(commands: DataFrame, employees: DataFrame, actor: str = "actor_id"
     the catalogue and staff.  Unknown kinds are forbidden to everyone.
     """
     staff = employees.select(F.col("employee_id").alias("_actor"), F.col("role").alias("_role"),
-                             F.col("active").alias("_active")).dropDuplicates(["_actor"])
+                             F.col("active").alias("_active"))
     joined = commands.join(staff, F.col(actor) == F.col("_actor"), "left")
     reason = (
         F.when(F.col("_actor").isNull(), F.lit("UNAUTHENTICATED"))
@@ -175,25 +175,26 @@ def castable(v: Column, value_kind: str) -> Column:
 
 
 def conform_changes(log: DataFrame) -> DataFrame:
-    """(seq, entity, field, raw) for every present body field whose JSON value cannot be cast."""
+    """(seq, entity, field, raw) for every present body field whose JSON value cannot be cast.
+
+    One pass over the request log: each row builds the list of its bad fields
+    for its own entity, and a single explode emits them.
+    """
     cmds = distinct_commands(log, ("upsert", "register_employee")).select(
-        "seq", "kind", "entity", "body", J.parse(F.col("body")).alias("v"))
-    not_object = cmds.filter(F.col("body").isNotNull() & ~F.coalesce(J.is_object(F.col("v")), F.lit(False))).select(
-        "seq", "entity", F.lit("*").alias("field"), F.col("body").alias("raw"))
-    parts = [not_object]
+        "seq", "entity", "body", J.parse(F.col("body")).alias("v"))
+    is_obj = F.coalesce(J.is_object(F.col("v")), F.lit(False))
+    checks = []
     for entity, fields in BODY_FIELDS.items():
-        rows = cmds.filter((F.col("entity") == entity) & F.coalesce(J.is_object(F.col("v")), F.lit(False)))
-        checks = []
         for name, value_kind in fields:
             fv = J.field(F.col("v"), name)
-            bad = fv.isNotNull() & ~F.is_variant_null(fv) & ~F.coalesce(castable(fv, value_kind), F.lit(False))
+            bad = ((F.col("entity") == entity) & is_obj & fv.isNotNull() & ~F.is_variant_null(fv)
+                   & ~F.coalesce(castable(fv, value_kind), F.lit(False)))
             checks.append(F.when(bad, F.struct(F.lit(name).alias("field"), J.as_text(fv).alias("raw"))))
-        exploded = rows.select("seq", "entity", F.explode(F.array_compact(F.array(*checks))).alias("bad"))
-        parts.append(exploded.select("seq", "entity", F.col("bad.field").alias("field"), F.col("bad.raw").alias("raw")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    whole = F.when(F.col("body").isNotNull() & ~is_obj,
+                   F.struct(F.lit("*").alias("field"), F.col("body").alias("raw")))
+    bad_fields = F.array_compact(F.array(whole, *checks))
+    return cmds.select("seq", "entity", F.explode(bad_fields).alias("bad")).select(
+        "seq", "entity", F.col("bad.field").alias("field"), F.col("bad.raw").alias("raw"))
 
 
 def dedupe_commands_job(spark: SparkSession, source: str) -> DataFrame:

@@ -98,10 +98,9 @@ def claims(requests: DataFrame) -> DataFrame:
 
 def check_claims(claim_rows: DataFrame, shows: DataFrame, seats: DataFrame) -> DataFrame:
     """Add ``seat_reason`` (SHOW_UNKNOWN, SEAT_UNKNOWN, ROOM_MISMATCH or NULL), ``show_room`` and ``seat_type_id``."""
-    show_rooms = shows.select(F.col("show_id").alias("_show"), F.col("room_id").alias("show_room")) \
-        .dropDuplicates(["_show"])
+    show_rooms = shows.select(F.col("show_id").alias("_show"), F.col("room_id").alias("show_room"))
     seat_rooms = seats.select(F.col("seat_id").alias("_seat"), F.col("room_id").alias("seat_room"),
-                              "seat_type_id", F.col("label").alias("seat_label")).dropDuplicates(["_seat"])
+                              "seat_type_id", F.col("label").alias("seat_label"))
     joined = (claim_rows.join(show_rooms, F.col("show_id") == F.col("_show"), "left")
               .join(seat_rooms, F.col("claim_seat") == F.col("_seat"), "left"))
     reason = (
@@ -120,7 +119,7 @@ def validate_seats(log: DataFrame, shows: DataFrame, seats: DataFrame) -> DataFr
 
 def price_claims(checked: DataFrame, seat_types: DataFrame) -> DataFrame:
     """Add ``list_price`` and ``paid_price`` to claims carrying seat_type_id and a usable promotion."""
-    prices = seat_types.select("seat_type_id", "base_price").dropDuplicates(["seat_type_id"])
+    prices = seat_types.select("seat_type_id", "base_price")
     priced = checked.join(prices, "seat_type_id", "left")
     return priced.withColumn("list_price", F.col("base_price").cast(MONEY)).withColumn(
         "paid_price", discounted_price(F.col("list_price"), F.col("use_kind"), F.col("use_amount"))).drop("base_price")
@@ -148,10 +147,10 @@ def checkout_quotes(log: DataFrame, shows: DataFrame, seats: DataFrame, seat_typ
                     promotions: DataFrame) -> DataFrame:
     """The checkout screen's quote: distinct in-room seats, labels, subtotal, per-order capped discount, total."""
     resolved = usable_promotion(resolve_codes(sale_requests(log), promotions))
-    show_ids = shows.select(F.col("show_id").alias("_sid")).dropDuplicates(["_sid"])
+    show_ids = shows.select(F.col("show_id").alias("_sid"))
     requests = resolved.join(show_ids, F.col("show_id") == F.col("_sid"), "left_semi")
     checked = check_claims(claims(requests), shows, seats).filter(F.col("seat_reason").isNull())
-    prices = seat_types.select("seat_type_id", "base_price").dropDuplicates(["seat_type_id"])
+    prices = seat_types.select("seat_type_id", "base_price")
     first = (checked.groupBy("seq", "claim_seat")
              .agg(F.min("position").alias("position"), F.first("seat_label").alias("seat_label"),
                   F.first("seat_type_id").alias("seat_type_id"))
@@ -179,7 +178,7 @@ def checkout_quotes(log: DataFrame, shows: DataFrame, seats: DataFrame, seat_typ
 def ticket_price_audit(tickets: DataFrame, promotions: DataFrame) -> DataFrame:
     """Tickets whose stored paid price does not follow from their list price and promotion."""
     promos = promotions.select(F.col("promo_id").alias("_pid"), F.col("kind").alias("_kind"),
-                               F.col("amount").alias("_amount")).dropDuplicates(["_pid"])
+                               F.col("amount").alias("_amount"))
     priced = (tickets.filter(F.col("list_price").isNotNull() & F.col("paid_price").isNotNull())
               .join(promos, F.col("promo_id") == F.col("_pid"), "left"))
     expected = discounted_price(F.col("list_price"), F.col("_kind"), F.col("_amount"))

@@ -49,6 +49,18 @@ def write_and_read(spark: SparkSession, df: DataFrame, name: str, job: str) -> D
     return spark.read.schema(schema).parquet(path)
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Compute ``df`` once into Parquet under the shared folder and continue from the written copy.
+
+    Used where a result feeds several later steps, so its lineage is not
+    recomputed for each of them and a lost executor only costs the later steps.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, job)}/part.parquet"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     """Write every table under a new ``folder``, facts partitioned by month.
 
