@@ -134,3 +134,72 @@ def seat_ledger(source, with_cancellations=True):
         out[r["seq"]] = ("sell_tickets", reason is None, reason, len(seat_ids) if reason is None else 0,
                          total if reason is None else Decimal("0"))
     return out
+
+
+def _json_int(v, bits):
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, int):
+        return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+    if isinstance(v, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", v):
+        n = int(v)
+        return n if -(2 ** (bits - 1)) <= n < 2 ** (bits - 1) else None
+    return None
+
+
+def concession_sales(source):
+    """seq -> (accepted, reason, lines, total)."""
+    import json
+    staff = {e["employee_id"]: e for e in rows(source, "employees")}
+    price_of = {p["product_id"]: p["price"] for p in rows(source, "products")}
+    out = {}
+    for r in distinct_log(source, {"sell_concessions"}):
+        raw = r["items_json"]
+        items = None
+        bad_json = False
+        if raw is not None:
+            try:
+                items = json.loads(raw)
+            except ValueError:
+                bad_json = True
+            if not bad_json and (not isinstance(items, list) or not all(isinstance(i, dict) for i in items)):
+                bad_json = True
+        reason = "BAD_JSON" if bad_json else actor_reason(r, staff)
+        if reason is None and (r["buyer"] in (None, "") or raw is None or len(items) == 0):
+            reason = "MISSING_FIELD"
+        total = Decimal("0")
+        if reason is None:
+            for it in items:
+                pid = _json_int(it.get("product_id"), 64)
+                qty = _json_int(it.get("quantity"), 32)
+                if pid is None or pid not in price_of:
+                    reason = "PRODUCT_UNKNOWN"
+                elif qty is None or qty <= 0:
+                    reason = "BAD_QUANTITY"
+                if reason is not None:
+                    break
+                total += qty * price_of[pid]
+        ok = reason is None
+        out[r["seq"]] = (ok, reason, len(items) if ok else 0, total if ok else Decimal("0"))
+    return out
+
+
+def carts(source):
+    """(cart_id, product_id) -> quantity still in the cart."""
+    known = {p["product_id"] for p in rows(source, "products")}
+    state = {}
+    for r in distinct_log(source, {"cart_event"}):
+        cart, product, action, delta = r["cart_id"], r["product_id"], r["action"], r["delta"]
+        if cart is None or product is None:
+            continue
+        items = state.setdefault(cart, {})
+        if action == "add":
+            if product in known:
+                items[product] = items.get(product, 0) + 1
+        elif action in ("plus", "minus") and delta is not None and product in items:
+            q = items[product] + delta
+            if q <= 0:
+                del items[product]
+            else:
+                items[product] = q
+    return {(c, p): q for c, items in state.items() for p, q in items.items()}
