@@ -275,9 +275,9 @@ def sell_tickets(log, tickets, shows, seats, seat_types, promotions, employees)
     return out
 
 
-def replay_seat_ledger(log, tickets, shows, seats, seat_types, promotions, employees) -> dict[str, DataFrame]:
+def replay_seat_ledger_verdicts(log, tickets, shows, seats, seat_types, promotions, employees) -> dict[str, DataFrame]:
+    """Settle sales and cancellations together; verdicts per command, without new ids or codes yet."""
     out = settle(log, tickets, shows, seats, seat_types, promotions, employees, with_cancellations=True)
-    out["tickets"] = out["tickets_before"].unionByName(new_ticket_rows(out["claims"], tickets))
     sales = out["sales"].select("seq", F.lit("sell_tickets").alias("kind"), "accepted", "reason", "tickets",
                                 "paid_total")
     cancels = out["cancels"].select("seq", F.lit("cancel_ticket").alias("kind"), "accepted", "reason",
@@ -287,6 +287,12 @@ def replay_seat_ledger(log, tickets, shows, seats, seat_types, promotions, emplo
     return out
 
 
+def replay_seat_ledger(log, tickets, shows, seats, seat_types, promotions, employees) -> dict[str, DataFrame]:
+    out = replay_seat_ledger_verdicts(log, tickets, shows, seats, seat_types, promotions, employees)
+    out["tickets"] = out["tickets_before"].unionByName(new_ticket_rows(out["claims"], tickets))
+    return out
+
+
 def sell_tickets_job(spark: SparkSession, source: str) -> DataFrame:
     """Settle the ticket sale requests and write the new tickets table and the rejections."""
     out = sell_tickets(*load_tables(spark, source, *LEDGER_TABLES))
