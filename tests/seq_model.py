@@ -203,3 +203,263 @@ def carts(source):
             else:
                 items[product] = q
     return {(c, p): q for c, items in state.items() for p, q in items.items()}
+
+
+# --- catalogue and staff changes -----------------------------------------------------------
+
+MISSING = object()
+TIME_RE = re.compile(r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$")
+
+
+def _body(r):
+    """(parsed body or None, bad_json)."""
+    import json
+    if r["body"] is None:
+        return None, False
+    try:
+        v = json.loads(r["body"], object_pairs_hook=_no_dup)
+    except ValueError:
+        return None, True
+    return (v, False) if isinstance(v, dict) else (None, True)
+
+
+def _no_dup(pairs):
+    keys = [k for k, _ in pairs]
+    if len(keys) != len(set(keys)):
+        raise ValueError("duplicate key")
+    return dict(pairs)
+
+
+def _get(v, f):
+    return MISSING if v is None else v.get(f, MISSING)
+
+
+def _falsy(x):
+    return (x is MISSING or x is None or x == "" or x is False
+            or (isinstance(x, (int, float)) and not isinstance(x, bool) and x == 0))
+
+
+def _text(x):
+    import json
+    if x is MISSING or x is None:
+        return None
+    if isinstance(x, str):
+        return trim(x)
+    return trim(json.dumps(x, separators=(",", ":")))
+
+
+def _num_text(x):
+    if isinstance(x, bool) or x is MISSING or x is None:
+        return None
+    if isinstance(x, (int, float)):
+        return repr(x)
+    return x if isinstance(x, str) else None
+
+
+def _leading_int(x):
+    t = _num_text(x)
+    m = re.match(r"^\s*([+-]?[0-9]+)", t) if t is not None else None
+    return int(m.group(1)) if m else None
+
+
+def _leading_money(x):
+    t = _num_text(x)
+    m = re.match(r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))", t) if t is not None else None
+    if not m:
+        return None
+    return Decimal(m.group(1)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def _strict_int(x):
+    if isinstance(x, bool):
+        return None
+    if isinstance(x, int):
+        return x
+    if isinstance(x, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", x):
+        return int(x)
+    return None
+
+
+def _date(x):
+    import datetime as dt
+    if not isinstance(x, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", x):
+        return None
+    try:
+        return dt.date.fromisoformat(x)
+    except ValueError:
+        return None
+
+
+def _time(x):
+    if not isinstance(x, str) or not TIME_RE.match(x):
+        return None
+    parts = x.split(":")
+    return f"{int(parts[0]):02d}:{parts[1]}:{parts[2] if len(parts) > 2 else '00'}"
+
+
+def upserts(source, entity):
+    """seq -> (accepted, reason, target_id) for the upsert requests of one entity."""
+    staff = {e["employee_id"]: e for e in rows(source, "employees")}
+    table = {"movies": "movies", "shows": "shows", "promotions": "promotions", "products": "products"}[entity]
+    key_col = {"movies": "movie_id", "shows": "show_id", "promotions": "promo_id", "products": "product_id"}[entity]
+    stored = rows(source, table)
+    ids = {r[key_col] for r in stored}
+    movies = {r["movie_id"] for r in rows(source, "movies")}
+    rooms = {r["room_id"] for r in rows(source, "rooms")}
+
+    def key_of_row(r):
+        if entity == "products":
+            return r["name"]
+        if entity == "promotions":
+            return r["code"]
+        if entity == "shows":
+            return f"{r['room_id']}|{r['show_date']}|{r['show_time']}"
+        return None
+
+    holder, key_of = {}, {}
+    for r in sorted(stored, key=lambda r: str(r[key_col])):
+        k = key_of_row(r)
+        if k is not None:
+            holder[k] = str(r[key_col])
+            key_of[str(r[key_col])] = k
+    out = {}
+    for r in distinct_log(source, {"upsert"}):
+        if r["entity"] != entity:
+            continue
+        v, bad = _body(r)
+        reason = "BAD_JSON" if bad else actor_reason(r, staff)
+        target = r["target_id"]
+        g = lambda f: _get(v, f)
+        key = None
+        after = None
+        if entity == "movies":
+            dur = _leading_int(g("duration_min"))
+            title, genre = _text(g("title")), _text(g("genre"))
+            checks = [
+                (any(_falsy(g(f)) for f in ("title", "duration_min", "genre", "synopsis", "image_url")), "MISSING_FIELD"),
+                (lambda: dur is None, "BAD_TYPE"),
+                (lambda: target is not None and target not in ids, "NOT_FOUND"),
+                (lambda: dur <= 0 or dur > 2 ** 31 - 1 or len(title) > 150 or len(genre) > 50, "CHECK_FAILED"),
+            ]
+        elif entity == "products":
+            price = _leading_money(g("price"))
+            name = _text(g("name"))
+            key = name
+            checks = [
+                (any(_falsy(g(f)) for f in ("name", "price", "image_url")), "MISSING_FIELD"),
+                (lambda: price is None, "BAD_TYPE"),
+                (lambda: target is not None and target not in ids, "NOT_FOUND"),
+                (lambda: price < 0 or price >= 10 ** 8 or len(name) > 100, "CHECK_FAILED"),
+            ]
+        elif entity == "promotions":
+            need = ("code", "description", "kind", "amount", "start_date", "end_date")
+            amount, start, end = _leading_money(g("amount")), _date(g("start_date")), _date(g("end_date"))
+            act = g("active")
+            code = _text(g("code"))
+            key = code.upper() if code is not None else None
+            upd = target is not None
+            checks = [
+                (any(_falsy(g(f)) for f in need) or (upd and (act is MISSING or act is None)), "MISSING_FIELD"),
+                (lambda: amount is None or start is None or end is None or (upd and not isinstance(act, bool)), "BAD_TYPE"),
+                (lambda: upd and target not in ids, "NOT_FOUND"),
+                (lambda: _text(g("kind")) not in ("percent", "fixed") or amount <= 0 or amount >= 10 ** 8
+                 or end < start or len(key) > 20, "CHECK_FAILED"),
+            ]
+        else:
+            mv, rm, day, tm = (_strict_int(g("movie_id")), _strict_int(g("room_id")), _date(g("show_date")),
+                               _time(g("show_time")))
+            key = f"{rm}|{day}|{tm}"
+            after = None if (mv in movies and rm in rooms) else "UNKNOWN_PARENT"
+            checks = [
+                (any(_falsy(g(f)) for f in ("movie_id", "room_id", "show_date", "show_time")), "MISSING_FIELD"),
+                (lambda: mv is None or rm is None or day is None or tm is None, "BAD_TYPE"),
+                (lambda: target is not None and target not in ids, "NOT_FOUND"),
+            ]
+        for cond, why in checks:
+            if reason is not None:
+                break
+            if (cond() if callable(cond) else cond):
+                reason = why
+        if reason is None and key is not None:
+            owner = str(target) if target is not None else f"new:{r['seq']}"
+            current = holder.get(key)
+            if current is not None and current != owner:
+                reason = "SLOT_TAKEN" if entity == "shows" else "DUPLICATE_KEY"
+            else:
+                reason = after
+            if reason is None:
+                old = key_of.get(owner)
+                if old is not None and holder.get(old) == owner:
+                    del holder[old]
+                holder[key] = owner
+                key_of[owner] = key
+        out[r["seq"]] = (reason is None, reason, target)
+    return out
+
+
+def deletes(source):
+    """seq -> (entity, accepted, reason, shows_removed, tickets_removed) for movie and show deletes."""
+    staff = {e["employee_id"]: e for e in rows(source, "employees")}
+    movies = {r["movie_id"] for r in rows(source, "movies")}
+    shows = {r["show_id"]: r["movie_id"] for r in rows(source, "shows")}
+    per_show = Counter(t["show_id"] for t in rows(source, "tickets"))
+    out = {}
+    for r in distinct_log(source, {"delete"}):
+        if r["entity"] not in ("movies", "shows"):
+            continue
+        reason = actor_reason(r, staff)
+        t = r["target_id"]
+        if reason is None and t is None:
+            reason = "MISSING_FIELD"
+        alive = (t in movies) if r["entity"] == "movies" else (t in shows)
+        if reason is None and not alive:
+            reason = "NOT_FOUND"
+        gone = []
+        if reason is None:
+            if r["entity"] == "movies":
+                movies.discard(t)
+                gone = [s for s, m in shows.items() if m == t]
+            else:
+                gone = [t]
+            for s in gone:
+                del shows[s]
+        out[r["seq"]] = (r["entity"], reason is None, reason, len(gone), sum(per_show[s] for s in gone))
+    return out
+
+
+def staff_changes(source):
+    """(register verdicts, toggle verdicts) keyed by seq."""
+    employees = rows(source, "employees")
+    staff = {e["employee_id"]: e for e in employees}
+    names = {e["username"] for e in employees}
+    reg = {}
+    for r in distinct_log(source, {"register_employee"}):
+        v, bad = _body(r)
+        reason = "BAD_JSON" if bad else actor_reason(r, staff)
+        user, name, role = _text(_get(v, "username")), _text(_get(v, "name")), _text(_get(v, "role"))
+        if reason is None and any(_falsy(_get(v, f)) for f in ("username", "name", "role")):
+            reason = "MISSING_FIELD"
+        if reason is None and user in names:
+            reason = "DUPLICATE_KEY"
+        if reason is None and (role not in ("admin", "cashier") or len(user) > 50 or len(name) > 100):
+            reason = "CHECK_FAILED"
+        if reason is None:
+            names.add(user)
+        reg[r["seq"]] = (reason is None, reason, user if reason is None else None)
+    active = {e["employee_id"]: e["active"] for e in employees}
+    tog = {}
+    for r in distinct_log(source, {"toggle_employee"}):
+        reason = actor_reason(r, staff)
+        t = r["target_id"]
+        if reason is None and t is None:
+            reason = "MISSING_FIELD"
+        if reason is None and t not in active:
+            reason = "NOT_FOUND"
+        if reason is None and t == r["actor_id"]:
+            reason = "SELF_TOGGLE"
+        after = None
+        if reason is None:
+            active[t] = not active[t]
+            after = active[t]
+        tog[r["seq"]] = (reason is None, reason, after)
+    return reg, tog
