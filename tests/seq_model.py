@@ -463,3 +463,123 @@ def staff_changes(source):
             after = active[t]
         tog[r["seq"]] = (reason is None, reason, after)
     return reg, tog
+
+
+def _upsert_rules(r, entity, staff, rooms):
+    """(pre, check, key, movie_ref, room_ok) of one upsert, as the merged catalogue fold needs them."""
+    v, bad = _body(r)
+    pre = "BAD_JSON" if bad else actor_reason(r, staff)
+    g = lambda f: _get(v, f)
+    target = r["target_id"]
+    check = key = movie_ref = None
+    room_ok = None
+    if entity == "movies":
+        dur = _leading_int(g("duration_min"))
+        missing = any(_falsy(g(f)) for f in ("title", "duration_min", "genre", "synopsis", "image_url"))
+        bad_type = dur is None
+        if not missing and not bad_type:
+            title, genre = _text(g("title")), _text(g("genre"))
+            if dur <= 0 or dur > 2 ** 31 - 1 or len(title) > 150 or len(genre) > 50:
+                check = "CHECK_FAILED"
+    elif entity == "products":
+        price = _leading_money(g("price"))
+        key = _text(g("name"))
+        missing = any(_falsy(g(f)) for f in ("name", "price", "image_url"))
+        bad_type = price is None
+        if not missing and not bad_type and (price < 0 or price >= 10 ** 8 or len(key) > 100):
+            check = "CHECK_FAILED"
+    elif entity == "promotions":
+        need = ("code", "description", "kind", "amount", "start_date", "end_date")
+        amount, start, end = _leading_money(g("amount")), _date(g("start_date")), _date(g("end_date"))
+        act = g("active")
+        code = _text(g("code"))
+        key = code.upper() if code is not None else None
+        upd = target is not None
+        missing = any(_falsy(g(f)) for f in need) or (upd and (act is MISSING or act is None))
+        bad_type = amount is None or start is None or end is None or (upd and not isinstance(act, bool))
+        if not missing and not bad_type and (_text(g("kind")) not in ("percent", "fixed") or amount <= 0
+                                             or amount >= 10 ** 8 or end < start or len(key) > 20):
+            check = "CHECK_FAILED"
+    else:
+        mv, rm, day, tm = (_strict_int(g("movie_id")), _strict_int(g("room_id")), _date(g("show_date")),
+                           _time(g("show_time")))
+        key = f"{rm}|{day}|{tm}"
+        movie_ref, room_ok = mv, rm in rooms
+        missing = any(_falsy(g(f)) for f in ("movie_id", "room_id", "show_date", "show_time"))
+        bad_type = mv is None or rm is None or day is None or tm is None
+    if pre is None and missing:
+        pre = "MISSING_FIELD"
+    if pre is None and bad_type:
+        pre = "BAD_TYPE"
+    return pre, check, key, movie_ref, room_ok
+
+
+def catalog_changes(source):
+    """seq -> (entity, kind, accepted, reason) for all catalogue requests in one arrival order."""
+    staff = {e["employee_id"]: e for e in rows(source, "employees")}
+    rooms = {r["room_id"] for r in rows(source, "rooms")}
+    used = {l["product_id"] for l in rows(source, "concession_lines")}
+    exists, holder, key_of, show_movie = set(), {}, {}, {}
+    for e, col, keyf in (("movies", "movie_id", None), ("shows", "show_id", "slot"),
+                         ("promotions", "promo_id", "code"), ("products", "product_id", "name")):
+        for r in sorted(rows(source, e), key=lambda r: str(r[col])):
+            rid = r[col]
+            exists.add((e, rid))
+            if keyf is not None:
+                k = f"{r['room_id']}|{r['show_date']}|{r['show_time']}" if keyf == "slot" else r[keyf]
+                holder[(e, k)] = rid
+                key_of[(e, rid)] = k
+            if e == "shows":
+                show_movie[rid] = r["movie_id"]
+
+    def remove(e, rid):
+        exists.discard((e, rid))
+        k = key_of.pop((e, rid), None)
+        if k is not None and holder.get((e, k)) == rid:
+            del holder[(e, k)]
+
+    out = {}
+    for r in distinct_log(source, {"upsert", "delete"}):
+        e = r["entity"]
+        if e not in ("movies", "shows", "promotions", "products"):
+            continue
+        t = r["target_id"]
+        if r["kind"] == "delete":
+            reason = actor_reason(r, staff)
+            if reason is None and t is None:
+                reason = "MISSING_FIELD"
+            if reason is None and (e, t) not in exists:
+                reason = "NOT_FOUND"
+            if reason is None and e == "products" and t in used:
+                reason = "IN_USE"
+            if reason is None:
+                remove(e, t)
+                if e == "movies":
+                    for s, m in list(show_movie.items()):
+                        if m == t and ("shows", s) in exists:
+                            remove("shows", s)
+            out[r["seq"]] = (e, "delete", reason is None, reason)
+            continue
+        pre, check, key, movie_ref, room_ok = _upsert_rules(r, e, staff, rooms)
+        reason = pre
+        if reason is None and t is not None and (e, t) not in exists:
+            reason = "NOT_FOUND"
+        if reason is None:
+            reason = check
+        owner = t if t is not None else f"new:{r['seq']}"
+        if reason is None and key is not None and holder.get((e, key)) not in (None, owner):
+            reason = "SLOT_TAKEN" if e == "shows" else "DUPLICATE_KEY"
+        if reason is None and e == "shows" and (("movies", movie_ref) not in exists or not room_ok):
+            reason = "UNKNOWN_PARENT"
+        if reason is None:
+            exists.add((e, owner))
+            if key is not None:
+                old = key_of.get((e, owner))
+                if old is not None and holder.get((e, old)) == owner:
+                    del holder[(e, old)]
+                holder[(e, key)] = owner
+                key_of[(e, owner)] = key
+            if e == "shows":
+                show_movie[owner] = movie_ref
+        out[r["seq"]] = (e, "upsert", reason is None, reason)
+    return out
