@@ -1,8 +1,8 @@
 """Composite jobs: JSON export of reports and receipts, and the nightly close.
 
 The nightly close applies a request log to the stored tables in the order the
-box office works (catalogue changes, staff, ticket sales and cancellations in
-one arrival order, then concession sales), writes every resulting table into
+box office works (catalogue changes in one arrival order, staff, ticket sales
+and cancellations in one arrival order, then concession sales), writes every resulting table into
 one new snapshot folder, and computes the reports from that snapshot.  Each
 step is one of the library's jobs, so the close is only their composition.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import changes, concessions, ledger, reports
+from marquee.operators.catalog_log import apply_catalog_changes
 from marquee.schemas import STORED_TABLES, SCHEMAS
 from marquee.session import new_work_dir
 from marquee.sources.snapshots import export_json, materialize, read_back, snapshot_counts, write_snapshot
@@ -47,20 +48,10 @@ def export_json_job(spark: SparkSession, source: str) -> DataFrame:
 def nightly_close(spark: SparkSession, tables: dict[str, DataFrame], log: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Apply ``log`` to ``tables`` and write the new snapshot and reports under ``folder``."""
     t = dict(tables)
-    step = changes.upsert_movies(log, t["movies"], t["employees"])
-    t["movies"] = materialize(step["movies"], "close-movies")
-    step = changes.delete_cascade(log, t["movies"], t["shows"], t["tickets"], t["employees"])
-    t["movies"], t["shows"], t["tickets"] = (materialize(step[n], f"close-{n}") for n in ("movies", "shows", "tickets"))
-    step = changes.upsert_shows(log, t["shows"], t["movies"], t["rooms"], t["employees"])
-    t["shows"] = materialize(step["shows"], "close-shows")
-    step = changes.upsert_promotions(log, t["promotions"], t["employees"])
-    t["promotions"] = materialize(step["promotions"], "close-promotions")
-    step = changes.delete_promotions(log, t["promotions"], t["tickets"], t["employees"])
-    t["promotions"], t["tickets"] = (materialize(step[n], f"close-{n}") for n in ("promotions", "tickets"))
-    step = changes.upsert_products(log, t["products"], t["employees"])
-    t["products"] = materialize(step["products"], "close-products")
-    step = changes.delete_restricted(log, t["products"], t["concession_lines"], t["employees"])
-    t["products"] = materialize(step["products"], "close-products")
+    cat = apply_catalog_changes(log, t["movies"], t["shows"], t["rooms"], t["promotions"], t["products"],
+                                t["tickets"], t["concession_lines"], t["employees"])
+    for n in ("movies", "shows", "promotions", "products", "tickets"):
+        t[n] = materialize(cat[n], f"close-{n}")
     step = changes.register_employees(log, t["employees"])
     staff = materialize(step["employees"], "close-staff")
     step = changes.toggle_employees(log, staff)
