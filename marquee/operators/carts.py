@@ -6,10 +6,11 @@ the selection is the seq of its last counted click.  Both come from one
 aggregation per (selection, show, seat), which Spark combines map-side.
 
 Cart edits do depend on order (a decrement of an absent item is ignored, an
-item at zero disappears and a later add restarts it at one), so each cart is
-folded in seq order by ``applyInPandas``.  Rows reach the fold sorted and in
-Arrow batches, and the fold keeps only the cart's current items, so memory
-does not grow with the number of events.
+item at zero disappears and a later add restarts it at one), so carts are
+folded in seq order by ``applyInPandas`` over a bounded number of hash
+buckets of carts.  Rows reach the fold sorted by (cart, seq) in Arrow batches,
+and the fold keeps only the current cart's items, so memory does not grow
+with the number of events.
 """
 
 from __future__ import annotations
@@ -27,18 +28,33 @@ from marquee.sources.tables import load_tables
 CART_SCHEMA = "cart_id bigint, product_id bigint, quantity int"
 
 
-def fold_cart(batches: Iterator[pd.DataFrame], items: dict | None = None) -> dict:
-    """Apply one cart's events in seq order to ``items`` (product -> quantity) and return it."""
-    items = {} if items is None else items
+def fold_carts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Apply cart events sorted by (cart, seq); yield each cart's final items when the next cart starts."""
+    items: dict = {}
+    current = None
     last = None
+
+    def flush():
+        if current is not None and items:
+            return pd.DataFrame({"cart_id": [current] * len(items), "product_id": list(items),
+                                 "quantity": list(items.values())})
+        return None
+
     for pdf in batches:
         if pdf.empty:
             continue
-        seqs = pdf["seq"].to_numpy()
-        if (last is not None and seqs[0] < last) or bool((seqs[1:] < seqs[:-1]).any()):
-            raise ValueError("events of a cart must arrive in seq order")
-        last = seqs[-1]
-        for product, action, delta in zip(pdf["product_id"], pdf["action"], pdf["delta"]):
+        carts, seqs = pdf["cart_id"].to_numpy(), pdf["seq"].to_numpy()
+        same = carts[1:] == carts[:-1]
+        if (bool((carts[1:] < carts[:-1]).any()) or bool((same & (seqs[1:] < seqs[:-1])).any())
+                or (last is not None and (carts[0] < last[0] or (carts[0] == last[0] and seqs[0] < last[1])))):
+            raise ValueError("cart events must arrive sorted by cart and seq")
+        last = (carts[-1], seqs[-1])
+        for cart, product, action, delta in zip(pdf["cart_id"], pdf["product_id"], pdf["action"], pdf["delta"]):
+            if cart != current:
+                done = flush()
+                if done is not None:
+                    yield done
+                items, current = {}, cart
             if action == "add":
                 items[product] = items.get(product, 0) + 1
             elif product in items:
@@ -47,14 +63,13 @@ def fold_cart(batches: Iterator[pd.DataFrame], items: dict | None = None) -> dic
                     del items[product]
                 else:
                     items[product] = q
-    return items
+    done = flush()
+    if done is not None:
+        yield done
 
 
 def _cart_group(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    items = fold_cart(batches)
-    if items:
-        yield pd.DataFrame({"cart_id": [key[0]] * len(items), "product_id": list(items),
-                            "quantity": list(items.values())})
+    yield from fold_carts(batches)
 
 
 def cart_events(log: DataFrame, products: DataFrame) -> DataFrame:
@@ -72,9 +87,10 @@ def cart_events(log: DataFrame, products: DataFrame) -> DataFrame:
 def replay_carts(log: DataFrame, products: DataFrame) -> DataFrame:
     """(cart_id, product_id, quantity > 0) still in each cart after its events."""
     events = cart_events(log, products)
-    n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = events.repartition(n, "cart_id").sortWithinPartitions("cart_id", "seq")
-    return ordered.groupBy("cart_id").applyInPandas(_cart_group, CART_SCHEMA)
+    n = 4 * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucketed = events.withColumn("_bucket", F.pmod(F.xxhash64("cart_id"), F.lit(n)))
+    ordered = bucketed.repartition(n, "_bucket").sortWithinPartitions("_bucket", "cart_id", "seq")
+    return ordered.groupBy("_bucket").applyInPandas(_cart_group, CART_SCHEMA)
 
 
 def cart_totals(carts: DataFrame, products: DataFrame) -> DataFrame:

@@ -53,24 +53,36 @@ VERDICT_SCHEMA = "seq bigint, fold_reason string, fold_accepted boolean"
 LEDGER_TABLES = ("pos_commands", "tickets", "shows", "seats", "seat_types", "promotions", "employees")
 
 
-def settle_events(batches: Iterator[pd.DataFrame], occupied: Counter | None = None) -> Iterator[pd.DataFrame]:
-    """Fold one show's events in seq order; yield (seq, fold_reason, fold_accepted) for each sale.
-
-    ``occupied`` counts sold tickets per seat and is updated in place, so a
-    caller can carry it from one slice of the log to the next.
+def _check_order(keys: np.ndarray, seqs: np.ndarray, last: tuple | None) -> tuple:
+    """Fail unless rows arrive sorted by (key, seq); return the last (key, seq)."""
+    same = keys[1:] == keys[:-1]
+    if bool((keys[1:] < keys[:-1]).any()) or bool((same & (seqs[1:] < seqs[:-1])).any()):
+        raise ValueError("events must arrive sorted by show and seq")
+    if last is not None and (keys[0] < last[0] or (keys[0] == last[0] and seqs[0] < last[1])):
+        raise ValueError("events must arrive sorted by show and seq")
+    return keys[-1], seqs[-1]
+
+
+def settle_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold events sorted by (show, seq); yield (seq, fold_reason, fold_accepted) for each sale.
+
+    The state is the sold tickets per seat of the current show; it is reset
+    when the next show starts, so a batch of many shows needs no more memory
+    than its largest room.
     """
-    occupied = Counter() if occupied is None else occupied
+    occupied: Counter = Counter()
+    current = None
     last = None
     for pdf in batches:
         if pdf.empty:
             continue
-        seqs = pdf["seq"].to_numpy()
-        if (last is not None and seqs[0] < last) or bool((seqs[1:] < seqs[:-1]).any()):
-            raise ValueError("events of a show must arrive in seq order")
-        last = seqs[-1]
+        last = _check_order(pdf["show_id"].to_numpy(), pdf["seq"].to_numpy(), last)
         out_seq, out_reason, out_ok = [], [], []
-        for seq, etype, seats, static, seat in zip(
-                pdf["seq"], pdf["etype"], pdf["seats"], pdf["static_reason"], pdf["seat_id"]):
+        for show, seq, etype, seats, static, seat in zip(
+                pdf["show_id"], pdf["seq"], pdf["etype"], pdf["seats"], pdf["static_reason"], pdf["seat_id"]):
+            if show != current:
+                occupied = Counter()
+                current = show
             if etype == HOLD:
                 occupied[seat] += 1
             elif etype == CANCEL:
@@ -96,11 +108,22 @@ def _settle_group(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iter
     yield from settle_events(batches)
 
 
+def fold_buckets(spark) -> int:
+    """How many groups the per-show folds use: a few per shuffle partition."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_fold(events: DataFrame) -> DataFrame:
-    """Settle events per show; input is hash-partitioned by show and sorted by seq inside each partition."""
-    n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = events.repartition(n, "show_id").sortWithinPartitions("show_id", "seq", "etype")
-    return ordered.groupBy("show_id").applyInPandas(_settle_group, VERDICT_SCHEMA)
+    """Settle events per show.
+
+    Shows are spread over a bounded number of hash buckets; each bucket is one
+    group whose rows arrive sorted by (show, seq), so Python handles a few
+    large groups instead of one small group per show.
+    """
+    n = fold_buckets(events.sparkSession)
+    bucketed = events.withColumn("_bucket", F.pmod(F.xxhash64("show_id"), F.lit(n)))
+    ordered = bucketed.repartition(n, "_bucket").sortWithinPartitions("_bucket", "show_id", "seq", "etype")
+    return ordered.groupBy("_bucket").applyInPandas(_settle_group, VERDICT_SCHEMA)
 
 
 # --- static part of sales -------------------------------------------------------------------
