@@ -1,10 +1,12 @@
 """Distributed 1-based positions over a total order.
 
 ``row_number()`` over an unpartitioned window sorts everything in one task.
-``with_position`` instead range-partitions by the order, numbers rows inside
-each partition in parallel, and adds the number of rows in all earlier
-partitions; the offsets table has one row per partition, so it is broadcast
-safely whatever the data size.
+``with_position`` instead range-partitions by the order, writes the rows once
+with their partition number to the shared folder, numbers rows inside each
+partition in parallel, and adds the number of rows in all earlier
+partitions.  The offsets table has one row per partition, so it is broadcast
+safely whatever the data size, and both sides read the same written copy, so
+the upstream plan runs once and the partition numbers cannot disagree.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     """Add ``name`` = 1-based rank in ``order``; the order must be total (end it with a key)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    from marquee.sources.snapshots import materialize
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "ranked")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
