@@ -256,3 +256,23 @@ e AS (SELECT t.ticket_id, t.promo_id, t.list_price, t.paid_price,
       WHERE t.list_price IS NOT NULL AND t.paid_price IS NOT NULL)
 SELECT * FROM e WHERE paid_price <> expected
 """
+
+PRICE_TICKETS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) seq, ts, show_id, seat_ids, nullif(upper({_TRIM.format('promo_code')}), '') AS code
+           FROM pos_commands WHERE kind = 'sell_tickets'),
+p AS (SELECT DISTINCT ON (code) * FROM promotions ORDER BY code, promo_id),
+rp AS (SELECT r.*, CASE WHEN p.active AND CAST(r.ts AS DATE) BETWEEN p.start_date AND p.end_date THEN p.promo_id END AS use_id,
+              p.kind, p.amount
+       FROM r LEFT JOIN p ON p.code = r.code),
+c AS (SELECT seq, show_id, use_id, kind, amount, CAST(generate_subscripts(seat_ids, 1) AS INTEGER) AS position,
+             unnest(seat_ids) AS seat_id FROM rp)
+SELECT c.seq, c.position, c.seat_id, ty.base_price AS list_price,
+       CAST(greatest(CASE WHEN c.use_id IS NULL THEN ty.base_price
+                          WHEN c.kind = 'percent' THEN round(ty.base_price * (100 - c.amount) * 0.01, 2)
+                          WHEN c.kind = 'fixed' THEN ty.base_price - c.amount
+                          ELSE ty.base_price END, 0) AS DECIMAL(10,2)) AS paid_price,
+       c.use_id AS promo_id
+FROM c JOIN shows sh ON sh.show_id = c.show_id JOIN seats st ON st.seat_id = c.seat_id
+JOIN seat_types ty ON ty.seat_type_id = st.seat_type_id
+WHERE st.room_id = sh.room_id
+"""

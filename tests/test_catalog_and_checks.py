@@ -29,6 +29,8 @@ CASES = [
     (pricing.ticket_price_audit_job, pricing.TICKET_PRICE_AUDIT_SQL),
     (tickets.ticket_details_job, tickets.TICKET_DETAILS_SQL),
     (tickets.purchase_confirmation_job, tickets.PURCHASE_CONFIRMATION_SQL),
+    (tickets.find_tickets_job, tickets.FIND_TICKETS_SQL),
+    (pricing.price_tickets_job, pricing.PRICE_TICKETS_SQL),
 ]
 
 
