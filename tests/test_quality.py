@@ -29,3 +29,23 @@ def test_null_breaks_only_its_not_null_rule(spark):
     df = spark.createDataFrame(rows, SCHEMAS["promotions"])
     got = sorted((r.row_id, r.rule) for r in quality.constraint_violations("promotions", df).collect())
     assert got == [(1, "check:promo_dates"), (2, "check:kind"), (2, "not_null:amount"), (2, "not_null:code")]
+
+
+def test_unique_and_reference_findings(spark):
+    from marquee.schemas import STORED_TABLES
+    tables = {n: spark.createDataFrame([], SCHEMAS[n]) for n in STORED_TABLES}
+    ts = dt.datetime(2026, 3, 1, 20, 0)
+    tables["rooms"] = spark.createDataFrame([(1, "Sala", 0), (2, "Sala", 1)], SCHEMAS["rooms"])
+    tables["tickets"] = spark.createDataFrame([
+        (1, "BOL-1", 7, 5, 1, "a", None, None, None, ts, "sold"),
+        (2, "BOL-1", 7, 5, 1, "b", None, None, 99, ts, "sold"),
+        (3, None, 7, 5, 1, "c", None, None, None, ts, "cancelled"),
+        (4, None, 7, None, 1, "d", None, None, None, ts, "sold"),
+    ], SCHEMAS["tickets"])
+    uniq = sorted((r.table, r.key_name, r.key_value, r.rows) for r in quality.check_unique(tables).collect())
+    assert uniq == [("rooms", "name", "Sala", 2), ("tickets", "code", "BOL-1", 2),
+                    ("tickets", "show_id,seat_id:sold", "7|5", 2)]
+    refs = sorted((r.child, r.column, r.row_id, r.missing) for r in quality.check_references(tables).collect())
+    assert ("tickets", "promo_id", 2, 99) in refs
+    assert ("tickets", "seat_id", 4, None) not in refs
+    assert sum(1 for r in refs if r[1] == "show_id") == 4
