@@ -90,7 +90,7 @@ def _fit_group(group: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values("mix")
     labels = group["label"].to_numpy(np.float64)
     if len(np.unique(labels)) < 2:
-        return pd.DataFrame({"weights": []})
+        return pd.DataFrame({"weights": [None]})
     rows = list(zip(group["slots"], group["values"], strict=True))
     return pd.DataFrame({"weights": [fit_ftrl(rows, labels, 1 << FEATURE_BITS).astype(np.float32)]})
 
@@ -105,7 +105,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, use: Column, max_examples:
     rows = (docs.select("doc_id", "text").join(picked, "doc_id").select("text", F.col("label").cast("int"), "mix")
             .mapInArrow(_sparse_rows, "label int, mix long, slots array<int>, values array<float>"))
     fitted = rows.groupBy(F.lit("all")).applyInPandas(_fit_group, "weights array<float>").collect()
-    return np.array(fitted[0][0], np.float32) if fitted else None
+    return np.array(fitted[0][0], np.float32) if fitted and fitted[0][0] else None
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray | None, name: str = "score") -> DataFrame:
