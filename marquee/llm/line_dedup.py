@@ -46,7 +46,9 @@ def _pieces() -> Column:
 def _buckets(lines: DataFrame) -> DataFrame:
     """(bucket, node): one bucket for each band of MinHash values of a line."""
     hashed = lines.select("node", F.explode(_pieces()).alias("piece")).select("node", F.xxhash64("piece").alias("h"))
-    least = hashed.groupBy("node").agg(*[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)])
+    # The largest value of a hash is as good a sample as the smallest.
+    least = hashed.groupBy("node").agg(*[(F.max if i % 2 else F.min)(F.xxhash64("h", F.lit(i // 2))).alias(f"m{i}")
+                                         for i in range(BANDS * ROWS)])
     bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     return least.select("node", F.explode(F.array(*bands)).alias("bucket"))
 

@@ -3,7 +3,8 @@
 Candidates come as members of buckets; a pair is linked only after the Jaccard similarity of the two
 sets is computed.  In a bucket everyone is first compared with one representative, so a large group
 of near copies costs one comparison for each member.  What that does not join is then compared
-across the groups found so far, so no link between buckets' members is lost.
+across the groups found so far, so no link between buckets' members is lost; short bit sketches rule out
+most of those pairs inside the join.
 
 All steps are DataFrame joins and aggregations; each round is written to the shared folder, so
 lost executors cost one step and plans stay short.
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from marquee.sources.snapshots import materialize
 
+SKETCH_WORDS = 16
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node reachable.
@@ -54,6 +57,19 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
+def sketches(sets: DataFrame) -> DataFrame:
+    """(node, size, s0, s1, ...): the parity of the items that fall on each of 64 * SKETCH_WORDS bits.
+
+    Every item that only one of two sets holds flips one bit, so the sketches of two sets differ in at most as
+    many bits as the sets do in items.
+    """
+    items = sets.select("node", F.explode("items").alias("item"))
+    word, bit = F.pmod("item", F.lit(SKETCH_WORDS)), F.expr("shiftleft(1L, cast(shiftrightunsigned(item, 40) & 63 AS int))")
+    return items.select("node", word.alias("word"), bit.alias("bit")).groupBy("node").agg(
+        F.count("bit").alias("size"), *[F.bit_xor(F.when(F.col("word") == i, F.col("bit")).otherwise(0)).alias(f"s{i}")
+                                        for i in range(SKETCH_WORDS)])
+
+
 def similar_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) of all nodes linked with another one.
 
@@ -72,16 +88,19 @@ def similar_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     links = materialize(similar(tried, sets, percent), "first-links")
     groups = materialize(components(links), "first-groups")
 
-    sized = sets.select("node", F.size("items").alias("size"))
-    placed = (shared.select("bucket", "node").join(groups, "node", "left").join(sized, "node")
-              .select("bucket", "node", "size", F.coalesce("component", "node").alias("component"))
+    placed = (shared.select("bucket", "node").join(groups, "node", "left")
+              .select("bucket", "node", F.coalesce("component", "node").alias("component"))
               .withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
               .where("low <> high").drop("low", "high"))
     placed = materialize(placed, "open-buckets")
-    other = placed.select("bucket", *[F.col(c).alias(f"{c}_2") for c in ("node", "size", "component")])
-    rest = (placed.join(other, "bucket").where("node < node_2 and component <> component_2")
-            .where(100 * F.least("size", "size_2") >= percent * F.greatest("size", "size_2"))
-            .select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct())
-    more = similar(rest.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    sketched = placed.join(sketches(sets.join(placed.select("node").distinct(), "node", "left_semi")), "node")
+    other = sketched.select([F.col(c).alias(f"{c}_2") for c in sketched.columns])
+    # The condition is part of the join, so pairs whose sketches rule them out are never rows.
+    apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"s{i}_2"))) for i in range(1, SKETCH_WORDS)),
+                F.bit_count(F.col("s0").bitwiseXOR(F.col("s0_2"))))
+    near = ((F.col("bucket") == F.col("bucket_2")) & (F.col("node") < F.col("node_2")) & (F.col("component") != F.col("component_2"))
+            & (apart * (100 + percent) <= (F.col("size") + F.col("size_2")) * (100 - percent)))
+    rest = sketched.join(other, near).select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct()
+    more = similar(rest, sets, percent)
     known = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     return components(known.unionAll(more))
