@@ -77,14 +77,16 @@ def similar_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     (node, items) with distinct items for the nodes of a frame.
     """
     bucket = Window.partitionBy("bucket")
-    # A few different representatives serve a group of copies that shares many buckets.
-    rank = F.struct(F.xxhash64(F.pmod("bucket", F.lit(4)), "node").alias("rank"), F.col("node").alias("rep"))
     shared = materialize(
         members.withColumn("low", F.min("node").over(bucket)).withColumn("high", F.max("node").over(bucket))
-        .withColumn("first", F.min(rank).over(bucket)).where("low <> high")
-        .select("bucket", "node", F.col("first.rep").alias("rep")), "shared-buckets")
+        .withColumn("met", F.count("node").over(bucket)).where("low <> high").select("bucket", "node", "met"), "shared-buckets")
+    # The node that meets most others over all its buckets is the likeliest original of a group of copies; another
+    # representative, by hash, gives those it is not similar to a second chance.
+    central = shared.join(shared.groupBy("node").agg(F.sum("met").alias("all")), "node") \
+        .groupBy("bucket").agg(F.max(F.struct("all", "node")).alias("most"), F.min(F.struct(F.xxhash64("node", F.pmod("bucket", F.lit(4))), "node")).alias("other"))
+    starred = shared.join(central.select("bucket", F.explode(F.array("most.node", "other.node")).alias("rep")), "bucket")
     sets = materialize(sets_of(shared.select("node").distinct()), "compared-sets")
-    tried = shared.where("node <> rep").select(F.least("node", "rep").alias("a"), F.greatest("node", "rep").alias("b")).distinct()
+    tried = starred.where("node <> rep").select(F.least("node", "rep").alias("a"), F.greatest("node", "rep").alias("b")).distinct()
     links = materialize(similar(tried, sets, percent), "first-links")
     groups = materialize(components(links), "first-groups")
 
