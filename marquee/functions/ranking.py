@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based rank in ``order``; the order must be total (end it with a key)."""
+def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add ``name`` = 1-based place in ``order`` as an int, for listings."""
+    return with_rank(df, order, name).withColumn(name, F.col(name).cast("int"))
+
+
+def with_rank(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based rank in ``order`` as a bigint; the order must be total (end it with a key)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     from marquee.sources.snapshots import materialize
@@ -33,6 +37,6 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     )
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("int"))
+        .withColumn(name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("bigint"))
         .drop("_part", "_local", "_before")
     )

@@ -1,7 +1,7 @@
 """New keys and codes for appended rows.
 
 ``assign_ids`` numbers new rows above the table's high-water mark in a given
-total order.  The rank comes from :func:`with_position` (a range-partitioned
+total order.  The rank comes from :func:`with_rank` (a range-partitioned
 sort with per-partition offsets), so it is the same on every run and under any
 partitioning, and no single task sees all rows.
 
@@ -9,8 +9,9 @@ partitioning, and no single task sees all rows.
 ``seed:kind:key:attempt`` (never ``rand()``, so task retries agree).  Rows
 whose code collides with an existing code, a code settled in an earlier
 round, or a lower-keyed row of the same round are redrawn with the next
-attempt until none collide.  When the code space cannot hold every code the
-job fails rather than repeat one.
+attempt.  Rows that still collide after ``DRAWS`` attempts, as in a nearly full
+code space, take the first free codes in order.  The job fails only when the
+space cannot hold every code.
 """
 
 from __future__ import annotations
@@ -18,15 +19,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.ranking import with_position
+from marquee.functions.ranking import with_rank
 from marquee.operators.commands import distinct_commands
 from marquee.session import checkpoint_root
+from marquee.sources.snapshots import materialize
 from marquee.sources.tables import load_tables
 
 TICKET_PREFIX, TICKET_WIDTH = "BOL-", 8
 SALE_PREFIX, SALE_WIDTH = "DUL-", 6
 DEFAULT_SEED = "marquee"
-MAX_ATTEMPTS = 64
+DRAWS = 8
+# Codes looked through at a time for free ones.
+FILL_BLOCK = 1 << 22
 
 
 class CodeSpaceExhausted(RuntimeError):
@@ -42,7 +46,7 @@ def assign_ids(rows: DataFrame, order: list[str], existing: DataFrame, key: str,
     """Add ``name`` (default ``key``): ids above every ``existing[key]``, increasing in ``order``."""
     name = name or key
     hwm = existing.agg(high_water_mark(existing, key).alias("_hwm")).withColumn("_one", F.lit(1))
-    ranked = with_position(rows, [F.col(c).asc() for c in order], "_rank").withColumn("_one", F.lit(1))
+    ranked = with_rank(rows, [F.col(c).asc() for c in order], "_rank").withColumn("_one", F.lit(1))
     return ranked.join(F.broadcast(hwm), "_one").withColumn(
         name, (F.col("_hwm") + F.col("_rank")).cast("bigint")).drop("_hwm", "_rank", "_one")
 
@@ -69,7 +73,7 @@ def assign_codes(rows: DataFrame, key_cols: list[str], existing_codes: DataFrame
         raise CodeSpaceExhausted(f"{needed} new {kind} codes do not fit beside {held} existing ones in {space}")
     pending = rows.select(*key_cols).withColumn("_attempt", F.lit(0))
     settled = None
-    for _ in range(MAX_ATTEMPTS):
+    for _ in range(DRAWS):
         drawn = pending.withColumn("code", _draw(prefix, width, seed, kind, key, F.col("_attempt")))
         blocked = taken if settled is None else taken.unionByName(settled.select("code"))
         fresh = drawn.join(blocked, "code", "left_anti")
@@ -82,7 +86,26 @@ def assign_codes(rows: DataFrame, key_cols: list[str], existing_codes: DataFrame
         pending = status.filter(~F.col("_won")).select(*key_cols, (F.col("_attempt") + 1).alias("_attempt"))
         if pending.isEmpty():
             return rows.join(settled, key_cols)
-    raise CodeSpaceExhausted(f"{kind} codes still collide after {MAX_ATTEMPTS} draws")
+    pending = pending.select(*key_cols)
+    free = _free_codes(taken.unionByName(settled.select("code")), pending.count(), prefix, width)
+    filled = with_rank(pending, [F.col(c).asc() for c in key_cols], "_rank").join(
+        with_rank(free, [F.col("code").asc()], "_rank"), "_rank").select(*key_cols, "code")
+    return rows.join(settled.unionByName(filled), key_cols)
+
+
+def _free_codes(taken: DataFrame, needed: int, prefix: str, width: int) -> DataFrame:
+    """At least ``needed`` codes outside ``taken``, found block by block from the lowest."""
+    spark, space = taken.sparkSession, 16 ** width
+    found, number = None, 0
+    for start in range(0, space, FILL_BLOCK):
+        codes = spark.range(start, min(space, start + FILL_BLOCK)).select(
+            F.concat(F.lit(prefix), F.lpad(F.hex("id"), width, "0")).alias("code"))
+        free = materialize(codes.join(taken, "code", "left_anti"), "free-codes")
+        found = free if found is None else found.unionByName(free)
+        number += free.count()
+        if number >= needed:
+            break
+    return found
 
 
 def new_claims(log: DataFrame) -> DataFrame:

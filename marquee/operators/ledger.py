@@ -47,7 +47,9 @@ HOLD, CANCEL, SALE = 0, 1, 2
 # Opening holds sort before every command.
 OPENING_SEQ = -(2 ** 63)
 
-EVENT_SCHEMA = "show_id bigint, seq bigint, etype int, seats array<bigint>, static_reason string, seat_id bigint"
+# Holds and cancellations name their seat in ``seats`` too: an integer column with NULLs would reach Python as
+# floats, which cannot tell large ids apart.
+EVENT_SCHEMA = "show_id bigint, seq bigint, etype int, seats array<bigint>, static_reason string"
 VERDICT_SCHEMA = "seq bigint, fold_reason string, fold_accepted boolean"
 
 LEDGER_TABLES = ("pos_commands", "tickets", "shows", "seats", "seat_types", "promotions", "employees")
@@ -78,16 +80,16 @@ def settle_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         last = _check_order(pdf["show_id"].to_numpy(), pdf["seq"].to_numpy(), last)
         out_seq, out_reason, out_ok = [], [], []
-        for show, seq, etype, seats, static, seat in zip(
-                pdf["show_id"], pdf["seq"], pdf["etype"], pdf["seats"], pdf["static_reason"], pdf["seat_id"]):
+        for show, seq, etype, seats, static in zip(
+                pdf["show_id"], pdf["seq"], pdf["etype"], pdf["seats"], pdf["static_reason"]):
             if show != current:
                 occupied = Counter()
                 current = show
             if etype == HOLD:
-                occupied[seat] += 1
+                occupied[seats[0]] += 1
             elif etype == CANCEL:
-                if occupied[seat] > 0:
-                    occupied[seat] -= 1
+                if occupied[seats[0]] > 0:
+                    occupied[seats[0]] -= 1
             else:
                 wanted = [] if seats is None else list(seats)
                 if any(occupied[s] > 0 for s in wanted):
@@ -230,19 +232,18 @@ def settle(log: DataFrame, tickets: DataFrame, shows: DataFrame, seats: DataFram
     summaries = materialize(sale_summaries(priced), "sale-summaries")
     to_fold = summaries.filter(F.size("fold_seats") > 0)
     sale_events = to_fold.select("show_id", "seq", F.lit(SALE).alias("etype"), F.col("fold_seats").alias("seats"),
-                                 "static_reason", F.lit(None).cast("bigint").alias("seat_id"))
+                                 "static_reason")
     shows_in_play = to_fold.select("show_id").distinct()
     holds = (tickets.filter(F.col("status") == "sold").join(shows_in_play, "show_id", "left_semi")
              .select("show_id", F.lit(OPENING_SEQ).alias("seq"), F.lit(HOLD).alias("etype"),
-                     F.lit(None).cast("array<bigint>").alias("seats"), F.lit(None).cast("string").alias("static_reason"),
-                     "seat_id"))
+                     F.array("seat_id").alias("seats"), F.lit(None).cast("string").alias("static_reason")))
     events = sale_events.unionByName(holds)
     cancels = None
     if with_cancellations:
         cancels = cancel_verdicts(log, tickets, employees)
         cancel_events = cancels.filter("accepted").join(shows_in_play, "show_id", "left_semi").select(
-            "show_id", "seq", F.lit(CANCEL).alias("etype"), F.lit(None).cast("array<bigint>").alias("seats"),
-            F.lit(None).cast("string").alias("static_reason"), "seat_id")
+            "show_id", "seq", F.lit(CANCEL).alias("etype"), F.array("seat_id").alias("seats"),
+            F.lit(None).cast("string").alias("static_reason"))
         events = events.unionByName(cancel_events)
     folded = run_fold(events)
     verdicts = (reqs.select("seq", "request_id", "request_reason")
@@ -310,9 +311,12 @@ def replay_seat_ledger_verdicts(log, tickets, shows, seats, seat_types, promotio
     return out
 
 
-def replay_seat_ledger(log, tickets, shows, seats, seat_types, promotions, employees) -> dict[str, DataFrame]:
+def replay_seat_ledger(log, tickets, shows, seats, seat_types, promotions, employees,
+                       known_tickets: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The settled ledger with its new tickets; ids and codes avoid all ``known_tickets``, deleted ones included."""
     out = replay_seat_ledger_verdicts(log, tickets, shows, seats, seat_types, promotions, employees)
-    out["tickets"] = out["tickets_before"].unionByName(new_ticket_rows(out["claims"], tickets))
+    out["tickets"] = out["tickets_before"].unionByName(new_ticket_rows(
+        out["claims"], tickets if known_tickets is None else known_tickets))
     return out
 
 

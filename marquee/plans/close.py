@@ -58,7 +58,7 @@ def nightly_close(spark: SparkSession, tables: dict[str, DataFrame], log: DataFr
     staff_after = materialize(step["employees"], "close-staff")
     # Sales are authorised against the staff as they stood when the day began.
     sold = ledger.replay_seat_ledger(log, t["tickets"], t["shows"], t["seats"], t["seat_types"], t["promotions"],
-                                     t["employees"])
+                                     t["employees"], known_tickets=tables["tickets"])
     t["tickets"] = materialize(sold["tickets"], "close-tickets")
     conc = concessions.sell_concessions(log, t["products"], t["employees"], t["concession_sales"],
                                         t["concession_lines"])

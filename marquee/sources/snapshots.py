@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.schemas import SCHEMAS, TABLE_NAMES
 from marquee.session import new_work_dir
@@ -17,6 +18,9 @@ from marquee.session import new_work_dir
 # Fact tables and the timestamp that decides their month partition.
 MONTH_OF = {"tickets": "issued_at", "concession_sales": "sold_at"}
 MONTH = "month"
+# A sale can be larger than any single price, so written sales hold totals as wide as their sums.
+WRITTEN = SCHEMAS | {"concession_sales": T.StructType([
+    T.StructField(f.name, T.DecimalType(20, 2)) if f.name == "total" else f for f in SCHEMAS["concession_sales"].fields])}
 NO_SALE_MONTH = "none"
 
 
@@ -37,7 +41,7 @@ def write_table(df: DataFrame, folder: str, name: str, partition: str | None = N
 def read_back(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table written by :func:`write_snapshot` with its declared schema."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    return spark.read.option("basePath", path).schema(SCHEMAS[name]).parquet(path).select(
+    return spark.read.option("basePath", path).schema(WRITTEN[name]).parquet(path).select(
         [f.name for f in SCHEMAS[name].fields])
 
 
@@ -45,7 +49,7 @@ def write_and_read(spark: SparkSession, df: DataFrame, name: str, job: str) -> D
     """Persist ``df`` to a fresh folder and return it read back (cutting its lineage)."""
     folder = new_work_dir(spark, job)
     path = write_table(df, folder, name)
-    schema = SCHEMAS.get(name, df.schema)
+    schema = WRITTEN.get(name, df.schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -362,7 +362,7 @@ def upserts(source, entity):
                 (any(_falsy(g(f)) for f in need) or (upd and (act is MISSING or act is None)), "MISSING_FIELD"),
                 (lambda: amount is None or start is None or end is None or (upd and not isinstance(act, bool)), "BAD_TYPE"),
                 (lambda: upd and target not in ids, "NOT_FOUND"),
-                (lambda: _text(g("kind")) not in ("percent", "fixed") or amount <= 0 or amount >= 10 ** 8
+                (lambda: g("kind") not in ("percent", "fixed") or amount <= 0 or amount >= 10 ** 8
                  or end < start or len(key) > 20, "CHECK_FAILED"),
             ]
         else:
@@ -436,7 +436,7 @@ def staff_changes(source):
     for r in distinct_log(source, {"register_employee"}):
         v, bad = _body(r)
         reason = "BAD_JSON" if bad else actor_reason(r, staff)
-        user, name, role = _text(_get(v, "username")), _text(_get(v, "name")), _text(_get(v, "role"))
+        user, name, role = _text(_get(v, "username")), _text(_get(v, "name")), _get(v, "role")
         if reason is None and any(_falsy(_get(v, f)) for f in ("username", "name", "role")):
             reason = "MISSING_FIELD"
         if reason is None and user in names:
@@ -497,7 +497,7 @@ def _upsert_rules(r, entity, staff, rooms):
         upd = target is not None
         missing = any(_falsy(g(f)) for f in need) or (upd and (act is MISSING or act is None))
         bad_type = amount is None or start is None or end is None or (upd and not isinstance(act, bool))
-        if not missing and not bad_type and (_text(g("kind")) not in ("percent", "fixed") or amount <= 0
+        if not missing and not bad_type and (g("kind") not in ("percent", "fixed") or amount <= 0
                                              or amount >= 10 ** 8 or end < start or len(key) > 20):
             check = "CHECK_FAILED"
     else:
