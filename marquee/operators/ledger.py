@@ -33,6 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.groups import fold_buckets
 from marquee.functions.text import norm_code, utrim
 from marquee.operators.commands import authorize, distinct_commands, missing_sale_fields
 from marquee.operators.keys import TICKET_PREFIX, TICKET_WIDTH, assign_codes, assign_ids
@@ -110,11 +111,6 @@ def _settle_group(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iter
     yield from settle_events(batches)
 
 
-def fold_buckets(spark) -> int:
-    """How many groups the per-show folds use: a few per shuffle partition."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def run_fold(events: DataFrame) -> DataFrame:
     """Settle events per show.
 
