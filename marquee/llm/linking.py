@@ -17,36 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.groups import components
 from marquee.sources.snapshots import materialize
 
 SKETCH_WORDS = 16
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b): the smallest node reachable.
-
-    Alternates two steps until nothing changes: every node passes its smallest neighbour to its larger
-    neighbours, then to its smaller ones.  Both keep the groups and turn them into stars.
-    """
-    edges = materialize(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                        .where("u <> v").distinct(), "links")
-    state = None
-    while True:
-        found = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if found == state or not found[0]:
-            break
-        state = found
-        both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        large = materialize(large, "links")
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = materialize(small.unionAll(least.select("u", F.col("m").alias("v"))).distinct(), "links")
-    stars = edges.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")
-    return stars.unionAll(stars.select(F.col("component").alias("node"), "component").distinct())
-
-
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose ``items`` have a Jaccard similarity of at least ``percent`` / 100."""
     left = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
