@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.ranking import with_position
 from marquee.schemas import MONEY_SUM
-from marquee.sources.tables import load_tables
+from marquee.sources.tables import load_tables, table_path
 
 def zero() -> "F.Column":
     """0.00 as a report sum."""
@@ -189,6 +189,33 @@ def promotion_usage_job(spark: SparkSession, source: str) -> DataFrame:
     return promotion_usage(*load_tables(spark, source, "promotions", "tickets"))
 
 
+def register_report_views(spark: SparkSession, source: str) -> None:
+    """Offer the four sales reports to SQL users as temporary views.
+
+    The views are SQL text over the table files, so each read shows the tables as they stand then.
+    """
+    tables = ", ".join(f"{t} AS (SELECT * FROM parquet.`{table_path(source, t)}`)"
+                       for t in ("movies", "rooms", "shows", "tickets", "concession_sales"))
+    for name, sql in (("revenue_by_movie", REVENUE_BY_MOVIE_SQL), ("revenue_by_room", REVENUE_BY_ROOM_SQL),
+                      ("ticket_revenue_by_day", TICKET_REVENUE_BY_DAY_SQL),
+                      ("concession_revenue_by_day", CONCESSION_REVENUE_BY_DAY_SQL)):
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS WITH {tables} SELECT * FROM ({sql})")
+
+
+def sales_report_views_job(spark: SparkSession, source: str) -> DataFrame:
+    """Register the report views and read every row back through them."""
+    register_report_views(spark, source)
+    return spark.sql(SALES_REPORT_VIEWS_SQL)
+
+
+SALES_REPORT_VIEWS_SQL = """
+SELECT 'revenue_by_movie' AS view, CAST(movie_id AS STRING) AS item, tickets_sold AS sold, revenue FROM revenue_by_movie
+UNION ALL SELECT 'revenue_by_room', CAST(room_id AS STRING), tickets_sold, revenue FROM revenue_by_room
+UNION ALL SELECT 'ticket_revenue_by_day', CAST(day AS STRING), tickets_sold, revenue FROM ticket_revenue_by_day
+UNION ALL SELECT 'concession_revenue_by_day', CAST(day AS STRING), transactions, revenue FROM concession_revenue_by_day
+"""
+
+
 # --- the same reports stated as SQL over the stored tables -------------------------------
 
 REVENUE_BY_MOVIE_SQL = """
