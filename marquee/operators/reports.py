@@ -29,53 +29,71 @@ def sold_by_show(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _finish(df: DataFrame, key: str) -> DataFrame:
-    df = df.withColumn("tickets_sold", F.coalesce("tickets_sold", F.lit(0)).cast("bigint")) \
-           .withColumn("revenue", F.coalesce(F.col("revenue").cast(MONEY_SUM), zero()))
-    return with_position(df, [F.col("revenue").desc(), F.col(key).asc()])
+def _filled(df: DataFrame) -> DataFrame:
+    """Zeros where nothing was sold."""
+    return df.withColumn("tickets_sold", F.coalesce("tickets_sold", F.lit(0)).cast("bigint")) \
+             .withColumn("revenue", F.coalesce(F.col("revenue").cast(MONEY_SUM), zero()))
 
 
-def revenue_by_movie(movies: DataFrame, shows: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Tickets sold and revenue per movie, movies without sales included, highest revenue first."""
+def movie_revenue(movies: DataFrame, shows: DataFrame, tickets: DataFrame) -> DataFrame:
+    """(movie_id, title, tickets_sold, revenue), movies without sales included, in no order."""
     per_movie = (
         sold_by_show(tickets).join(shows.select("show_id", "movie_id"), "show_id")
         .groupBy("movie_id")
         .agg(F.sum("tickets_sold").alias("tickets_sold"), F.sum("revenue").alias("revenue"))
     )
-    out = movies.select("movie_id", "title").join(per_movie, "movie_id", "left")
-    return _finish(out, "movie_id").select("movie_id", "title", "tickets_sold", "revenue", "position")
+    return _filled(movies.select("movie_id", "title").join(per_movie, "movie_id", "left"))
 
 
-def revenue_by_room(rooms: DataFrame, shows: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The same per room, through the show's room rather than the seat's."""
+def revenue_by_movie(movies: DataFrame, shows: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Tickets sold and revenue per movie, movies without sales included, highest revenue first."""
+    return with_position(movie_revenue(movies, shows, tickets), [F.col("revenue").desc(), F.col("movie_id").asc()]).select(
+        "movie_id", "title", "tickets_sold", "revenue", "position")
+
+
+def room_revenue(rooms: DataFrame, shows: DataFrame, tickets: DataFrame) -> DataFrame:
+    """(room_id, name, tickets_sold, revenue) through the show's room rather than the seat's, in no order."""
     per_room = (
         sold_by_show(tickets).join(shows.select("show_id", "room_id"), "show_id")
         .groupBy("room_id")
         .agg(F.sum("tickets_sold").alias("tickets_sold"), F.sum("revenue").alias("revenue"))
     )
-    out = rooms.select("room_id", "name").join(per_room, "room_id", "left")
-    return _finish(out, "room_id").select("room_id", "name", "tickets_sold", "revenue", "position")
+    return _filled(rooms.select("room_id", "name").join(per_room, "room_id", "left"))
 
 
-def ticket_revenue_by_day(tickets: DataFrame) -> DataFrame:
-    """(day, tickets_sold, revenue) by issue date, newest first; days with no sold ticket are absent."""
-    per_day = (
+def revenue_by_room(rooms: DataFrame, shows: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Tickets sold and revenue per room, rooms without sales included, highest revenue first."""
+    return with_position(room_revenue(rooms, shows, tickets), [F.col("revenue").desc(), F.col("room_id").asc()]).select(
+        "room_id", "name", "tickets_sold", "revenue", "position")
+
+
+def day_revenue(tickets: DataFrame) -> DataFrame:
+    """(day, tickets_sold, revenue) by issue date, in no order; days with no sold ticket are absent."""
+    return (
         tickets.filter(F.col("status") == "sold")
         .groupBy(F.to_date("issued_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("tickets_sold"), F.sum("paid_price").alias("revenue"))
         .withColumn("revenue", F.coalesce(F.col("revenue").cast(MONEY_SUM), zero()))
     )
-    return with_position(per_day, [F.col("day").desc()]).select("day", "tickets_sold", "revenue", "position")
 
 
-def concession_revenue_by_day(sales: DataFrame) -> DataFrame:
-    """(day, transactions, revenue) over sale headers and their stored totals, newest first."""
-    per_day = (
+def ticket_revenue_by_day(tickets: DataFrame) -> DataFrame:
+    """The same, newest day first."""
+    return with_position(day_revenue(tickets), [F.col("day").desc()]).select("day", "tickets_sold", "revenue", "position")
+
+
+def concession_day_revenue(sales: DataFrame) -> DataFrame:
+    """(day, transactions, revenue) over sale headers and their stored totals, in no order."""
+    return (
         sales.groupBy(F.to_date("sold_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("transactions"), F.sum("total").alias("revenue"))
         .withColumn("revenue", F.coalesce(F.col("revenue").cast(MONEY_SUM), zero()))
     )
-    return with_position(per_day, [F.col("day").desc()]).select("day", "transactions", "revenue", "position")
+
+
+def concession_revenue_by_day(sales: DataFrame) -> DataFrame:
+    """The same, newest day first."""
+    return with_position(concession_day_revenue(sales), [F.col("day").desc()]).select("day", "transactions", "revenue", "position")
 
 
 def summary_kpis(by_movie: DataFrame, concessions_by_day: DataFrame) -> DataFrame:
@@ -95,9 +113,9 @@ def summary_kpis(by_movie: DataFrame, concessions_by_day: DataFrame) -> DataFram
 def report_reconciliation(movies: DataFrame, rooms: DataFrame, shows: DataFrame, tickets: DataFrame) -> DataFrame:
     """Totals of the movie, room and day reports, and whether each agrees with the movie report."""
     totals = (
-        revenue_by_movie(movies, shows, tickets).select(F.lit("movie").alias("report"), "tickets_sold", "revenue")
-        .unionByName(revenue_by_room(rooms, shows, tickets).select(F.lit("room").alias("report"), "tickets_sold", "revenue"))
-        .unionByName(ticket_revenue_by_day(tickets).select(F.lit("day").alias("report"), "tickets_sold", "revenue"))
+        movie_revenue(movies, shows, tickets).select(F.lit("movie").alias("report"), "tickets_sold", "revenue")
+        .unionByName(room_revenue(rooms, shows, tickets).select(F.lit("room").alias("report"), "tickets_sold", "revenue"))
+        .unionByName(day_revenue(tickets).select(F.lit("day").alias("report"), "tickets_sold", "revenue"))
         .groupBy("report")
         .agg(F.coalesce(F.sum("tickets_sold"), F.lit(0)).cast("bigint").alias("tickets_sold"),
              F.coalesce(F.sum("revenue").cast(MONEY_SUM), zero()).alias("revenue"))
@@ -174,7 +192,7 @@ def concession_revenue_by_day_job(spark: SparkSession, source: str) -> DataFrame
 
 def summary_kpis_job(spark: SparkSession, source: str) -> DataFrame:
     movies, shows, tickets, sales = load_tables(spark, source, "movies", "shows", "tickets", "concession_sales")
-    return summary_kpis(revenue_by_movie(movies, shows, tickets), concession_revenue_by_day(sales))
+    return summary_kpis(movie_revenue(movies, shows, tickets), concession_day_revenue(sales))
 
 
 def report_reconciliation_job(spark: SparkSession, source: str) -> DataFrame:

@@ -31,6 +31,9 @@ def _month(ts) -> "F.Column":
 def write_table(df: DataFrame, folder: str, name: str, partition: str | None = None) -> str:
     """Write one table under ``folder``; the folder must be new."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
+    if partition is not None:
+        # Rows of a partition meet in few tasks, and a large one is split, so it gets few files of fair size.
+        df = df.hint("rebalance", partition)
     writer = df.write.mode("errorifexists")
     if partition is not None:
         writer = writer.partitionBy(partition)

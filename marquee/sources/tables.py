@@ -8,6 +8,8 @@ fails on any difference, so values are never coerced or inferred.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +31,17 @@ def _comparable(schema: T.StructType) -> list[tuple[str, str]]:
 
 
 def verify_schema(spark: SparkSession, path: str, name: str) -> None:
-    """Fail unless the files at ``path`` have exactly the declared columns and types."""
-    found = spark.read.parquet(path).schema
+    """Fail unless the files at ``path`` together have exactly the declared columns and types.
+
+    The footers of all files are read and merged on the executors.  A column that only some files lack still
+    passes and reads as NULL there.
+    """
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{name}: files differ in their column types") from error
     declared = SCHEMAS[name]
     if _comparable(found) != _comparable(declared):
         raise SchemaMismatch(

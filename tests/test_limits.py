@@ -10,7 +10,7 @@ from marquee.operators import concessions, ledger
 from marquee.operators.keys import CodeSpaceExhausted, assign_codes
 from marquee.schemas import SCHEMAS
 from marquee.sources.snapshots import read_back, write_snapshot
-from marquee.sources.tables import load_tables
+from marquee.sources.tables import SchemaMismatch, load_tables
 
 LARGE = 2 ** 53 + 1
 
@@ -51,3 +51,12 @@ def test_codes_are_given_until_the_space_is_full(spark):
     assert codes == {f"T-{i:X}" for i in range(16)} - {"T-0", "T-7"}
     with pytest.raises(CodeSpaceExhausted):
         assign_codes(spark.range(15).withColumnRenamed("id", "key"), ["key"], held, "T-", 1, "test")
+
+
+def test_every_file_of_a_table_is_checked(spark, sf0001, scratch):
+    rooms = load_tables(spark, sf0001, "rooms")[0]
+    rooms.write.parquet(f"{scratch}/rooms.parquet")
+    assert load_tables(spark, scratch, "rooms", verify=True)[0].count() == rooms.count()
+    rooms.withColumn("name", F.lit(7)).write.mode("append").parquet(f"{scratch}/rooms.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_tables(spark, scratch, "rooms", verify=True)
