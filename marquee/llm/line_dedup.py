@@ -53,12 +53,17 @@ def _buckets(lines: DataFrame) -> DataFrame:
     return least.select("node", F.explode(F.array(*bands)).alias("bucket"))
 
 
-def repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+def line_places(docs: DataFrame) -> DataFrame:
+    """(doc_id, node) of every line that takes part, written once."""
+    return materialize(_lines(docs).select("doc_id", "node"), "line-places")
+
+
+def repeated_lines(docs: DataFrame, places: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """(node, keep_in) of every line that occurs more than once or resembles another one.
 
+    ``places`` are the documents' :func:`line_places`.
     ``keep_in`` is the document that keeps it; ``kept`` is false for lines another line stands for.
     """
-    places = materialize(_lines(docs).select("doc_id", "node"), "line-places")
     first = materialize(places.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("node").alias("n")), "distinct-lines")
 
     def pieces_of(nodes: DataFrame) -> DataFrame:
@@ -76,8 +81,8 @@ def repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, percent: int = SIMILARITY, removed: str | None = None) -> DataFrame:
     """``docs`` with every repeated line left in one place only; ``removed`` names a column for their number."""
-    repeated = materialize(repeated_lines(docs, percent), "line-decisions")
-    places = _lines(docs).select("doc_id", "node")
+    places = line_places(docs)
+    repeated = materialize(repeated_lines(docs, places, percent), "line-decisions")
     few = repeated.count() <= SENT_KEYS
     found = (places.join(F.broadcast(repeated) if few else repeated, "node")
              .select("doc_id", "node", (F.col("kept") & F.col("doc_id").eqNullSafe(F.col("keep_in"))).alias("stays")))

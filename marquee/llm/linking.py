@@ -71,7 +71,8 @@ def similar_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
               .withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
               .where("low <> high").drop("low", "high"))
     placed = materialize(placed, "open-buckets")
-    sketched = placed.join(sketches(sets.join(placed.select("node").distinct(), "node", "left_semi")), "node")
+    sketched = materialize(
+        placed.join(sketches(sets.join(placed.select("node").distinct(), "node", "left_semi")), "node"), "sketched-buckets")
     other = sketched.select([F.col(c).alias(f"{c}_2") for c in sketched.columns])
     # The condition is part of the join, so pairs whose sketches rule them out are never rows.
     apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"s{i}_2"))) for i in range(1, SKETCH_WORDS)),
