@@ -1,7 +1,7 @@
 """Corpus-wide removal of repeated and nearly repeated lines, with DataFrame functions only.
 
-A line is described by overlapping pieces of ``SHINGLE`` characters, one starting at every word (and within long
-words at every ``STEP`` characters).  Lines with equal MinHash values in one of ``BANDS`` bands are compared by the
+A line is described by its overlapping pieces of ``SHINGLE`` characters, one starting at every character, so text
+without spaces is compared like any other.  Lines with equal MinHash values in one of ``BANDS`` bands are compared by the
 exact Jaccard similarity of their pieces; similar lines form components, and each component keeps one line: the
 one whose first document has the smallest id, at its first place there.
 
@@ -20,7 +20,9 @@ from marquee.llm.linking import similar_groups
 from marquee.sources.snapshots import materialize
 from marquee.sources.tables import table_path
 
-SHINGLE, STEP = 16, 8
+SHINGLE = 9
+# Lines are cut into blocks of so many piece starts first, as finding a character takes time in proportion to its place.
+BLOCK = 64
 BANDS, ROWS = 8, 3
 LEAST_CHARS = 10
 SIMILARITY = 80
@@ -40,14 +42,22 @@ def _only(lines: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _pieces() -> Column:
-    return F.regexp_extract_all("line", F.lit(rf"(?=(.{{1,{SHINGLE}}}))\S{{1,{STEP}}}+\s*+"), 1)
+    """Hashes of the pieces that start at every character of ``line``; none if it is shorter than a piece."""
+    blocks = F.regexp_extract_all("line", F.lit(rf"(?s)(?=(.{{{SHINGLE},{BLOCK + SHINGLE - 1}}})).{{1,{BLOCK}}}"), 1)
+    return F.flatten(F.transform(blocks, lambda b: F.transform(
+        F.sequence(F.lit(1), F.length(b) - (SHINGLE - 1)), lambda i: F.xxhash64(F.substring(b, i, F.lit(SHINGLE))))))
+
+
+def _turned(h: Column, bits: int) -> Column:
+    return F.shiftleft(h, bits).bitwiseOR(F.shiftrightunsigned(h, 64 - bits)) if bits else h
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
     """(bucket, node): one bucket for each band of MinHash values of a line."""
-    hashed = lines.select("node", F.explode(_pieces()).alias("piece")).select("node", F.xxhash64("piece").alias("h"))
-    # The largest value of a hash is as good a sample as the smallest.
-    least = hashed.groupBy("node").agg(*[(F.max if i % 2 else F.min)(F.xxhash64("h", F.lit(i // 2))).alias(f"m{i}")
+    hashed = lines.select("node", F.explode(_pieces()).alias("h")) \
+        .select("node", *[(F.xxhash64("h", F.lit(k)) if k else F.col("h")).alias(f"h{k}") for k in range(-(-BANDS * ROWS // 8))])
+    # The largest value of a hash is as good a sample as the smallest, and so are those of its bits turned by 16, 32 or 48.
+    least = hashed.groupBy("node").agg(*[(F.max if i % 2 else F.min)(_turned(F.col(f"h{i // 8}"), i // 2 % 4 * 16)).alias(f"m{i}")
                                          for i in range(BANDS * ROWS)])
     bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     return least.select("node", F.explode(F.array(*bands)).alias("bucket"))
@@ -68,7 +78,7 @@ def repeated_lines(docs: DataFrame, places: DataFrame, percent: int = SIMILARITY
 
     def pieces_of(nodes: DataFrame) -> DataFrame:
         wanted = materialize(nodes, "compared-lines")
-        return (_only(_lines(docs), wanted).select("node", F.array_distinct(F.transform(_pieces(), lambda p: F.xxhash64(p))).alias("items"))
+        return (_only(_lines(docs), wanted).select("node", F.array_distinct(_pieces()).alias("items"))
                 .groupBy("node").agg(F.first("items").alias("items")))
 
     groups = similar_groups(_buckets(_lines(docs)), pieces_of, percent)

@@ -84,6 +84,15 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert rows[0].node == "y" and rows[0].size == 1
 
 
+def test_near_copies_of_lines_are_found_at_any_character(spark):
+    """The lines are random words and Chinese characters made up for the test."""
+    words = " ".join("".join(RNG.choices("klmnopqrst", k=5)) for _ in range(13))
+    unspaced = "".join(chr(RNG.randint(0x4E00, 0x9FA5)) for _ in range(150))
+    texts = [(1, words), (2, words + "."), (3, unspaced), (4, "新" + unspaced), (5, unspaced[75:] + unspaced[:40] + words[:40])]
+    rows = line_dedup.drop_repeated_lines(table(spark, texts)).collect()
+    assert {r.doc_id for r in rows if r.text} == {1, 3, 5}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = table(spark, [(i, " ".join(prose(1 + i % 90))) for i in range(300)]).unionAll(
         table(spark, [(1000 + i, " ".join(prose(20))) for i in range(40)], source=None)).unionAll(
