@@ -6,9 +6,9 @@ exact Jaccard similarity of their pieces; similar lines form components, and eac
 one whose first document has the smallest id, at its first place there.
 
 Lines are told apart by a 64-bit hash, and equal lines are compared once, so a line that half of all documents
-hold costs no more than any other.  Lines of fewer than ``LEAST_CHARS`` characters are never removed.  Documents
-stay, even when no line is left (their text is then empty); null texts stay null.  Rows that repeat a document id
-lose the same lines, and documents without an id count as one document after all others.
+hold costs no more than any other.  Lines shorter than a piece are removed as exact copies only, and blank lines
+never.  Documents stay, even when no line is left (their text is then empty); null texts stay null.  Rows that
+repeat a document id lose the same lines, and documents without an id count as one document after all others.
 """
 
 from __future__ import annotations
@@ -24,16 +24,15 @@ SHINGLE = 9
 # Lines are cut into blocks of so many piece starts first, as finding a character takes time in proportion to its place.
 BLOCK = 64
 BANDS, ROWS = 8, 3
-LEAST_CHARS = 10
 SIMILARITY = 80
 # A side of a join is sent to all executors only up to this many 64-bit keys.
 SENT_KEYS = 1_000_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, node): every line that takes part, with its hash."""
+    """(doc_id, line, node): every line that is not blank, with its hash."""
     return (docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-            .where(F.length("line") >= LEAST_CHARS).withColumn("node", F.xxhash64("line")))
+            .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line")))
 
 
 def _only(lines: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def _buckets(lines: DataFrame) -> DataFrame:
 
 
 def line_places(docs: DataFrame) -> DataFrame:
-    """(doc_id, node) of every line that takes part, written once."""
+    """(doc_id, node) of every line that is not blank, written once."""
     return materialize(_lines(docs).select("doc_id", "node"), "line-places")
 
 
@@ -103,12 +102,12 @@ def drop_repeated_lines(docs: DataFrame, percent: int = SIMILARITY, removed: str
         F.collect_list(F.when(~F.col("stays"), F.col("node"))).alias("gone"),
         F.collect_list(F.when(F.col("stays"), F.col("node"))).alias("once")).withColumnRenamed("doc_id", "listed_id"), "line-lists")
     lines = F.split("text", "\n")
-    hashes = F.transform(lines, lambda x: F.when(F.length(x) >= LEAST_CHARS, F.xxhash64(x)))
+    hashes = F.transform(lines, lambda x: F.xxhash64(x))
 
     def stays(line: Column, at: Column) -> Column:
-        key = F.when(F.length(line) >= LEAST_CHARS, F.xxhash64(line))
+        key = F.xxhash64(line)  # blank lines are in neither list
         again = F.when(F.size("_once") > 0, F.array_contains("_once", key) & (F.array_position("_hashes", key) <= at)).otherwise(False)
-        return key.isNull() | ~(F.array_contains("_gone", key) | again)
+        return ~(F.array_contains("_gone", key) | again)
 
     inner = docs.select(F.struct(*docs.columns).alias("_doc"), "text", F.col("doc_id").alias("_id"))
     rows = (inner.join(lists, F.col("_id").eqNullSafe(F.col("listed_id")), "left")

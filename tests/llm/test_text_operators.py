@@ -77,10 +77,10 @@ def test_benchmark_words_are_found_where_windows_occur(spark):
 def test_repeated_and_similar_lines_stay_once(spark):
     line, other = " ".join(prose(60)), " ".join(prose(30))
     near = line[:-3] + "end"
-    texts = [(1, f"{other}\n\nok"), (2, f"{line}\nok\n{line}"), (3, f"{near}\n{other}\nown words here"), (4, None), (5, ""), (6, line)]
+    texts = [(1, f"{other}\n\nok\n \n"), (2, f"{line}\nok\n{line}"), (3, f"{near}\n{other}\nown words here"), (4, None), (5, ""), (6, line)]
     rows = line_dedup.drop_repeated_lines(table(spark, texts), removed="gone").collect()
     assert {r.doc_id: (r.text, r.gone) for r in rows} == {
-        1: (f"{other}\n\nok", 0), 2: (f"{line}\nok", 1), 3: ("own words here", 2), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
+        1: (f"{other}\n\nok\n \n", 0), 2: (line, 2), 3: ("own words here", 2), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
     assert rows[0].node == "y" and rows[0].size == 1
 
 
