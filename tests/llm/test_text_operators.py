@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from marquee.llm import credentials, decontamination, jaccard_join, language, line_dedup, mixing, pseudo_likelihood, quality
+from marquee.llm import texts as text_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, id string, size int, node string"
 RNG = random.Random(4)
@@ -133,6 +135,13 @@ def test_classifiers_on_unseen_texts(spark, sf001):
     assert quality.score_quality(odd, None).where("score = 1").count() == 3
 
 
+def test_every_place_is_masked_once():
+    data = np.frombuffer(b"of the " * 500 + b"so it is", np.uint8)
+    w = text_hashes.words(data, np.array([0, 3500, len(data)]), text_hashes.alphanumeric(), text_hashes.lower_ascii())
+    turns = [pseudo_likelihood.masked_places(w, turn) for turn in range(pseudo_likelihood.ROUNDS)]
+    assert sorted(np.concatenate(turns)) == list(range(1003)) and all(len(set(t % 2)) == 2 for t in turns)
+
+
 def test_training_raises_the_likelihood_of_ordered_text(spark):
     cycle = [(i, " ".join(VOCABULARY[:12] * 40)) for i in range(40)] + [(99, None), (98, "")]
     docs = table(spark, cycle)
