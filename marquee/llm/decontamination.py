@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
-from marquee.sources.snapshots import materialize
+from marquee.sources.snapshots import materialize, with_row_keys
 from marquee.sources.tables import table_path
 
 WINDOW = 10
@@ -150,9 +150,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, with all their columns; those without an id stay."""
-    found = find_contamination(docs, items).where("n_hit > 0 and id is not null").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The documents without any benchmark window, with all their columns; each row is judged by itself."""
+    keyed = with_row_keys(docs, "_row_key")
+    found = find_contamination(keyed, items, "_row_key").where("n_hit > 0").select(F.col("id").alias("_row_key"))
+    return keyed.join(found, "_row_key", "left_anti").select(docs.columns)
 
 
 def contamination_job(spark: SparkSession, source: str) -> DataFrame:

@@ -68,6 +68,11 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with a distinct number for each row in column ``key``, written once so that every reader sees the same."""
+    return materialize(df.withColumn(key, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def write_snapshot(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     """Write every table under a new ``folder``, facts partitioned by month.
 

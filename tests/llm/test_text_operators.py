@@ -72,10 +72,17 @@ def test_benchmark_words_are_found_where_windows_occur(spark):
     found = {r.id: (r.n_words, r.n_hit, r.item_ids) for r in decontamination.find_contamination(table(spark, texts), items).collect()}
     assert found == {1: (110, 10, ["10"]), 2: (109, 0, []), 3: (40, 40, ["10"]), 4: (4, 3, ["9"]), 5: (0, 0, []), 6: (0, 0, []),
                      None: (3, 3, ["9"]), 7: (24, 24, ["10"])}
-    assert [r.doc_id for r in decontamination.drop_contaminated(table(spark, texts), items).orderBy("doc_id").collect()] == [None, 2, 5, 6]
+    assert [r.doc_id for r in decontamination.drop_contaminated(table(spark, texts), items).orderBy("doc_id").collect()] == [2, 5, 6]
     assert decontamination.find_contamination(table(spark, texts), items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_contaminated_rows_go_whatever_their_id(spark):
+    item = " ".join(prose(12))
+    texts = [(None, item), (None, "clean"), (1, item), (1, "clean too")]
+    left = decontamination.drop_contaminated(table(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(None, "clean"), (1, "clean too")}
+
+
 def test_repeated_and_similar_lines_stay_once(spark):
     line, other = " ".join(prose(60)), " ".join(prose(30))
     near = line[:-3] + "end"
