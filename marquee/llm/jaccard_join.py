@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import texts
 from marquee.llm.linking import similar_groups
-from marquee.sources.snapshots import materialize
+from marquee.sources.snapshots import materialize, with_row_keys
 from marquee.sources.tables import table_path
 
 BAND_GROWTH = 1.25
@@ -201,9 +201,13 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "d
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that a document of a smaller id stands for, with all their columns."""
-    copies = jaccard_groups(docs, n, percent).where("component_id < id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group, with all its columns: the one of the smallest id; rows without an id come last."""
+    keyed = with_row_keys(docs, "_row_key")
+    groups = jaccard_groups(keyed, n, percent, "_row_key").select(F.col("id").alias("_row_key"), "component_id")
+    groups = materialize(groups.join(keyed.select("_row_key", "doc_id"), "_row_key"), "grouped-rows")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "_row_key")).alias("first"))
+    copies = groups.join(first.select("first._row_key"), "_row_key", "left_anti").select("_row_key")
+    return keyed.join(copies, "_row_key", "left_anti").select(docs.columns)
 
 
 def ngram_join_job(spark: SparkSession, source: str) -> DataFrame:

@@ -83,6 +83,13 @@ def test_contaminated_rows_go_whatever_their_id(spark):
     assert {(r.doc_id, r.text) for r in left.collect()} == {(None, "clean"), (1, "clean too")}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(prose(40)) for _ in range(3))
+    texts = [(None, one), (4, one), (4, one), (3, one), (None, two), (None, two), (3, three), (5, ""), (5, None)]
+    left = jaccard_join.keep_one_of_each(table(spark, texts)).collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([(3, one), (None, two), (3, three), (5, ""), (5, None)])
+
+
 def test_repeated_and_similar_lines_stay_once(spark):
     line, other = " ".join(prose(60)), " ".join(prose(30))
     near = line[:-3] + "end"
