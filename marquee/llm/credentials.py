@@ -2,9 +2,10 @@
 
 Three patterns find assigned secrets, access keys and hexadecimal tokens.  The values they find teach
 probabilistic automata, one per kind: their prefix tree's states are merged wherever the symbols and endings
-that follow do not differ significantly (Hoeffding bound).  Every other long run of key characters in the
-corpus is then scored: it is reported as ``format`` when some automaton finds it at least as likely as the
-weakest of its own examples, and likelier than ordinary long words are.
+that follow do not differ significantly (Hoeffding bound).  The texts are then read again, and every other long
+run of key characters is scored: it is reported as ``format`` when that kind's
+automaton finds it at least as likely as the weakest of its own examples, and likelier than the spelling of ordinary
+words does.  Ordinary are the runs too short for any credential, so no number of credentials changes their spelling.
 
 An automaton is fitted on at most ``MAX_EXAMPLES`` distinct values of up to ``LONGEST_EXAMPLE`` characters,
 picked by hash; all texts are scanned and all candidates scored whole.  Offsets count code points.  Null texts
@@ -17,14 +18,17 @@ import json
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm import texts
 from marquee.sources.snapshots import materialize
 from marquee.sources.tables import table_path
 
@@ -41,7 +45,8 @@ PATTERNS = {
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile("(?<![0-9a-f])[0-9a-f]{32,}"), 0, 32),
 }
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = min(least for _, _, least in PATTERNS.values())
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{20,}}")
 # Cheap tests that a text may hold a match at all.
 _HINTS = {"assign": "(?i)(passw|secret|token|api_?key)", "access": "AKIA", "hex": "[0-9a-f]{32}",
           "candidate": "[A-Za-z0-9+/_=-]{20}"}
@@ -63,20 +68,22 @@ def scan_text(text: str, hints: set[str]) -> tuple[list[tuple], list[tuple]]:
     return spans, free
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], credible: Callable[[str], bool] | None = None) -> Iterator[pa.RecordBatch]:
+    """The pattern spans of every text, and the candidates that ``credible`` accepts."""
     names = ["kind", "start", "end", "value"]
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
     for batch in batches:
         column = batch.column(1)
-        hints = {k: pc.fill_null(pc.match_substring_regex(column, p), False).to_pylist() for k, p in _HINTS.items()}
+        hints = {k: pc.fill_null(pc.match_substring_regex(column, p), False).to_pylist() for k, p in _HINTS.items()
+                 if credible or k != "candidate"}
         base, free = [], []
         for i in range(len(column)):
             seen = {k for k, flags in hints.items() if flags[i]}
             spans, runs = scan_text(column[i].as_py(), seen) if seen else ([], [])
             base.append([dict(zip(names, s, strict=True)) for s in spans])
-            free.append([dict(zip(names, s, strict=True)) for s in runs])
+            free.append([dict(zip(names, s, strict=True)) for s in runs if credible(s[3])])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(base, kind), pa.array(free, kind)],
-                                         ["doc_id", "base", "candidates"])
+                                         ["doc_id", "base", "learned"])
 
 
 def symbols(value: str) -> str:
@@ -186,7 +193,8 @@ def _learn(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"kind": [group["kind"].iloc[0]], "model": [None]})
     table = Automaton(words).table()
     weakest = min(likelihood(table, w) for w in words)
-    return pd.DataFrame({"kind": [group["kind"].iloc[0]], "model": [json.dumps({"table": table, "weakest": weakest})]})
+    return pd.DataFrame({"kind": [group["kind"].iloc[0]], "model": [json.dumps(
+        {"table": table, "weakest": weakest, "least": PATTERNS[group["kind"].iloc[0]][2]})]})
 
 
 def learn_formats(scanned: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[dict]:
@@ -200,41 +208,49 @@ def learn_formats(scanned: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[
             .where("model is not null").orderBy("kind").select("model").collect()]
 
 
-def ordinary_words(scanned: DataFrame) -> dict[str, float]:
-    """Log-share of each symbol among all candidates: how an ordinary long word is spelled."""
-    classes = F.translate("s.value", "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ",
-                          "0" * 10 + "f" * 6 + "z" * 20 + "F" * 6 + "Z" * 20)
-    counts = (scanned.select(F.explode("candidates").alias("s")).select(F.explode(F.split(classes, "")).alias("symbol"))
-              .where("symbol <> ''").groupBy("symbol").count().collect())
-    total = sum(n for _, n in counts)
-    return {symbol: math.log(n / total) for symbol, n in counts}
+def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte stands in a run of key characters too short for a credential; byte 0 counts the runs."""
+    inside = np.zeros(256, bool)
+    inside[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-")] = True
+    codes, counts = texts.lower_ascii(), np.zeros(256, np.int64)
+    for batch in batches:
+        for _, data, offsets in texts.slices(batch.column(0)):
+            w = texts.words(data, offsets, inside, codes)
+            short = w.end - w.start < SHORTEST
+            edges = np.zeros(len(data) + 1, np.int8)
+            edges[w.start[short]] += 1
+            edges[w.end[short]] -= 1
+            counts += np.bincount(data[np.cumsum(edges[:-1], dtype=np.int8) > 0], minlength=256)
+            counts[0] += short.sum()
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(256, dtype=np.int32)), pa.array(counts)], ["byte", "n"])
+
+
+def ordinary_words(docs: DataFrame) -> dict[str, float]:
+    """Log-share of each symbol in the corpus's ordinary words; "" is the end of a word."""
+    counts = Counter()
+    for byte, n in docs.select("text").mapInArrow(_spelled, "byte int, n long").groupBy("byte").agg(F.sum("n")).where("sum(n) > 0").collect():
+        counts[symbols(chr(byte)) if byte else ""] += n
+    return {symbol: math.log(n / counts.total()) for symbol, n in counts.items()}
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id`` with ``base`` (spans found by pattern) and ``learned`` (spans found by format)."""
-    scanned = materialize(
-        docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-        .mapInArrow(_scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, base {_SPANS}, candidates {_SPANS}"),
-        "scanned-texts")
-    models, plain = learn_formats(scanned), ordinary_words(scanned)
-
-    @F.udf("boolean")
-    def credible(value):
-        word = symbols(value)
-        usual = sum(plain.get(s, UNSEEN) for s in word) / (len(word) + 1)
-        return any((p := likelihood(m["table"], word)) >= m["weakest"] and p > usual for m in models)
-
+    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, base {_SPANS}, learned {_SPANS}"
+    models = learn_formats(docs.mapInArrow(_scan, schema))
     if not models:
-        return scanned.select("doc_id", "base", F.expr("slice(candidates, 1, 0)").alias("learned"))
-    # Few texts hold candidates; the others keep their empty list without a trip through Python.
-    found = (scanned.select("doc_id", "base", "candidates").where(F.size("candidates") > 0)
-             .withColumn("row", F.monotonically_increasing_id()))
-    found = materialize(found, "candidates")
-    secret = (found.select("row", F.explode("candidates").alias("s")).where(credible("s.value"))
-              .groupBy("row").agg(F.array_sort(F.collect_list("s")).alias("learned")))
-    none = F.expr("slice(candidates, 1, 0)")
-    return (found.join(secret, "row", "left").select("doc_id", "base", F.coalesce("learned", none).alias("learned"))
-            .unionAll(scanned.where(F.size("candidates") == 0).select("doc_id", "base", none)))
+        return docs.mapInArrow(_scan, schema)
+    plain = ordinary_words(docs)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(1 << 16)
+        def likely(word: str) -> bool:
+            usual = sum(plain.get(s, UNSEEN) for s in [*word, ""]) / (len(word) + 1)
+            return any(len(word) >= m["least"] and (p := likelihood(m["table"], word)) >= m["weakest"] and p > usual for m in models)
+
+        return _scan(batches, lru_cache(1 << 16)(lambda value: likely(symbols(value))))
+
+    return docs.mapInArrow(scan, schema)
 
 
 def _listed(spans: str) -> str:

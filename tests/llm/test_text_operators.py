@@ -138,6 +138,15 @@ def test_secrets_by_pattern_and_by_learned_format(spark):
     assert not (rows[101].learned or rows[102].base or rows[103].base) and [s.kind for s in rows[104].base] == ["hex"]
 
 
+def test_bare_keys_are_found_however_many_there_are(spark):
+    """The credentials are random letters made up for the test."""
+    key = lambda n: "".join(RNG.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n))
+    texts = [(i, f"the token={key(32)} is of use to them") for i in range(300)]
+    texts += [(1000 + i, f"so it was {key(32)} and considerable understanding") for i in range(900)]
+    found = [r.learned for r in credentials.find_secrets(table(spark, texts)).where("doc_id >= 1000").collect()]
+    assert sum([s.start for s in spans] == [10] for spans in found) > 850
+
+
 def test_classifiers_on_unseen_texts(spark, sf001):
     for job, right in ((quality.quality_job, "predicted = quality"), (language.language_job, "lang_pred = lang")):
         truth = spark.read.parquet(f"{sf001}/{'labels' if job is quality.quality_job else 'documents'}.parquet")
