@@ -2,8 +2,8 @@
 
 Three patterns find assigned secrets, access keys and hexadecimal tokens.  The values they find teach
 probabilistic automata, one per kind: their prefix tree's states are merged wherever the symbols and endings
-that follow do not differ significantly (Hoeffding bound).  The texts are then read again, and every other long
-run of key characters is scored: it is reported as ``format`` when that kind's
+that follow do not differ significantly (Hoeffding bound).  The texts are then read again, and every other run of
+key characters that is as long as a kind's values can be is scored: it is reported as ``format`` when that kind's
 automaton finds it at least as likely as the weakest of its own examples, and likelier than the spelling of ordinary
 words does.  Ordinary are the runs too short for any credential, so no number of credentials changes their spelling.
 
@@ -46,10 +46,10 @@ PATTERNS = {
     "hex": (re.compile("(?<![0-9a-f])[0-9a-f]{32,}"), 0, 32),
 }
 SHORTEST = min(least for _, _, least in PATTERNS.values())
-CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{20,}}")
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 # Cheap tests that a text may hold a match at all.
 _HINTS = {"assign": "(?i)(passw|secret|token|api_?key)", "access": "AKIA", "hex": "[0-9a-f]{32}",
-          "candidate": "[A-Za-z0-9+/_=-]{20}"}
+          "candidate": f"[A-Za-z0-9+/_=-]{{{SHORTEST}}}"}
 
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 

@@ -141,8 +141,8 @@ def test_secrets_by_pattern_and_by_learned_format(spark):
 def test_bare_keys_are_found_however_many_there_are(spark):
     """The credentials are random letters made up for the test."""
     key = lambda n: "".join(RNG.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n))
-    texts = [(i, f"the token={key(32)} is of use to them") for i in range(300)]
-    texts += [(1000 + i, f"so it was {key(32)} and considerable understanding") for i in range(900)]
+    texts = [(i, f"the token={key(16 + i % 2 * 16)} is of use to them") for i in range(300)]
+    texts += [(1000 + i, f"so it was {key(16 + i % 2 * 16)} and considerable understanding") for i in range(900)]
     found = [r.learned for r in credentials.find_secrets(table(spark, texts)).where("doc_id >= 1000").collect()]
     assert sum([s.start for s in spans] == [10] for spans in found) > 850
 
