@@ -28,6 +28,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +67,8 @@ WITH RECURSIVE state(w, p, e, id, done) AS (
 SELECT w, list(id ORDER BY p) AS ids FROM state WHERE done GROUP BY w"""
 
 _DECODE = """
-WITH tokens AS (SELECT n, unnest(ids) AS id, generate_subscripts(ids, 1) AS place FROM encoded),
-joined AS (SELECT n, unhex(string_agg(v.spelled, '' ORDER BY place)) AS data FROM tokens JOIN vocabulary v USING (id) GROUP BY n)
-SELECT coalesce(data, ''::BLOB) AS data FROM encoded LEFT JOIN joined USING (n) ORDER BY n"""
+WITH tokens AS (SELECT n, unnest(ids) AS id, generate_subscripts(ids, 1)::INTEGER AS place FROM encoded)
+SELECT n, list(word ORDER BY place) AS words FROM tokens JOIN vocabulary USING (id) GROUP BY n ORDER BY n"""
 
 
 def _may_follow_cut() -> np.ndarray:
@@ -79,27 +79,49 @@ def _may_follow_cut() -> np.ndarray:
     return flags
 
 
-class Codec:
-    """A vocabulary as DuckDB tables, with the words met so far."""
+def _offsets(lists: pa.ListArray) -> np.ndarray:
+    """Where each list begins in the flattened lists, and where the last one ends."""
+    return np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+
+
+class Decoder:
+    """A vocabulary as a DuckDB table."""
 
     def __init__(self, ranks: bytes) -> None:
-        vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        merges = [(vocabulary[t[:i]], vocabulary[t[i:]], rank) for t, rank in vocabulary.items() for i in range(1, len(t))
-                  if t[:i] in vocabulary and t[i:] in vocabulary]
+        self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
-        self.letters = np.array([vocabulary[bytes([b])] for b in range(256)], np.int32)
-        self.cuts = _may_follow_cut()
-        self.pattern = regex.compile(PATTERN)
-        self._store("merges", dict(zip(("l", "r", "id"), np.array(merges, np.int32).reshape(-1, 3).T)))
-        self._store("vocabulary", {"word": list(vocabulary), "id": np.array(list(vocabulary.values()), np.int32)})
-        self.db.execute("ALTER TABLE vocabulary ADD COLUMN spelled VARCHAR; UPDATE vocabulary SET spelled = hex(word)")
-        self._forget()
+        self._store("vocabulary", {"word": list(self.ranks), "id": np.array(list(self.ranks.values()), np.int32)})
 
     def _store(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        self.db.register("encoded", pa.table({"n": np.arange(len(ids), dtype=np.int32), "ids": ids}))
+        found = self.db.sql(_DECODE).to_arrow_table().combine_chunks()
+        words = found["words"].combine_chunks()
+        spelled = pa.concat_arrays([words.flatten()])  # its buffer holds the bytes of all texts, one after the other
+        sizes = np.zeros(len(ids), np.int64)
+        sizes[found["n"].to_numpy()] = np.diff(np.append(0, np.cumsum(pc.binary_length(spelled).to_numpy()))[_offsets(words)])
+        ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), spelled.buffers()[2]])
+
+
+class Encoder(Decoder):
+    """A vocabulary with its merges and the words met so far."""
+
+    def __init__(self, ranks: bytes) -> None:
+        super().__init__(ranks)
+        known = self.ranks
+        merges = [(known[t[:i]], known[t[i:]], rank) for t, rank in known.items() for i in range(1, len(t)) if t[:i] in known and t[i:] in known]
+        self._store("merges", dict(zip(("l", "r", "id"), np.array(merges, np.int32).reshape(-1, 3).T)))
+        self.letters = np.array([known[bytes([b])] for b in range(256)], np.int32)
+        self.cuts = _may_follow_cut()
+        self.pattern = regex.compile(PATTERN)
+        self._forget()
+
     def _forget(self) -> None:
         self.db.execute("CREATE OR REPLACE TABLE known AS SELECT word, [id] AS ids FROM vocabulary")
         self.known = 0
@@ -108,19 +130,21 @@ class Codec:
         """Token ids of each of several different words."""
         if self.known > KNOWN_WORDS:
             self._forget()
-        self.db.register("words", pa.table({"w": np.arange(len(words), dtype=np.int32), "word": words}))
-        new = self.db.sql("SELECT w, word FROM words ANTI JOIN known USING (word)").to_arrow_table().combine_chunks()
+        numbers = np.arange(len(words), dtype=np.int32)
+        self.db.register("words", pa.table({"w": numbers, "word": words}))
+        self.db.execute("CREATE OR REPLACE TABLE found AS SELECT w, ids FROM words JOIN known USING (word)")
+        new = np.setdiff1d(numbers, self.db.sql("SELECT w FROM found").to_arrow_table()["w"].to_numpy(), assume_unique=True)
         if len(new):
-            spelled = new["word"].to_pylist()
+            spelled = words.take(pa.array(new)).to_pylist()
             sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
             data = np.frombuffer(b"".join(spelled), np.uint8)
             # One position stays free between words, so tokens of two words never touch.
             places = np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)
-            self.db.register("letters", pa.table({"w": np.repeat(new["w"].to_numpy(), sizes), "p": places, "id": self.letters[data]}))
-            self.db.execute(f"INSERT INTO known SELECT word, ids FROM ({_MERGE}) JOIN words USING (w)")
+            self.db.register("letters", pa.table({"w": np.repeat(new, sizes), "p": places.astype(np.int32), "id": self.letters[data]}))
+            self.db.execute(f"CREATE OR REPLACE TABLE merged AS {_MERGE}")
+            self.db.execute("INSERT INTO known SELECT word, ids FROM merged JOIN words USING (w); INSERT INTO found FROM merged")
             self.known += len(new)
-        found = self.db.sql("SELECT ids FROM words JOIN known USING (word) ORDER BY w").to_arrow_table()["ids"]
-        return found.combine_chunks()
+        return self.db.sql("SELECT ids FROM found ORDER BY w").to_arrow_table()["ids"].combine_chunks()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """Token ids of all texts of a slice, and the offsets of each text's ids."""
@@ -136,20 +160,19 @@ class Codec:
         words = pa.array(chain.from_iterable(pieces), pa.string()).cast(pa.binary()).dictionary_encode()
         ids = self._words(words.dictionary).take(words.indices)
         # The ids of a part are those of its pieces, one after the other.
-        bounds = np.append(0, np.cumsum(ids.value_lengths().to_numpy()))[np.append(0, np.cumsum([len(p) for p in pieces]))]
+        bounds = _offsets(ids)[np.append(0, np.cumsum([len(p) for p in pieces]))]
         by_part = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.flatten()).take(parts.indices)
-        reached = np.append(0, np.cumsum(by_part.value_lengths().to_numpy()))
-        return by_part.flatten(), reached[np.searchsorted(starts, offsets)]
+        return by_part.flatten(), _offsets(by_part)[np.searchsorted(starts, offsets)]
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes that each list of ids stands for."""
-        self.db.register("encoded", pa.table({"n": np.arange(len(ids), dtype=np.int32), "ids": ids}))
-        return self.db.sql(_DECODE).to_arrow_table()["data"].combine_chunks()
+
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> Encoder:
+    return Encoder(ranks)
 
 
 @lru_cache(maxsize=1)
-def _codec(ranks: bytes) -> Codec:
-    return Codec(ranks)
+def _decoder(ranks: bytes) -> Decoder:
+    return Decoder(ranks)
 
 
 def encode(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", doc_text: str = "text") -> DataFrame:
@@ -158,7 +181,7 @@ def encode(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", doc_text: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in texts.slices(batch.column(1), SLICE_BYTES):
-                ids, ends = _codec(ranks).encode(data, offsets)
+                ids, ends = _encoder(ranks).encode(data, offsets)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, len(offsets) - 1), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["id", "ids"])
 
@@ -172,13 +195,11 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
-            tokens = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
-            first = 0
+            tokens, first = _offsets(ids), 0
             while first < len(ids):
-                before = tokens[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(tokens, before + SLICE_TOKENS, "right")))
+                last = max(first + 1, int(np.searchsorted(tokens, tokens[first] + SLICE_TOKENS, "right")) - 1)
                 part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("ids"), _codec(ranks).decode(part.column("ids"))],
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("ids"), _decoder(ranks).decode(part.column("ids"))],
                                                  ["id", "ids", "data"])
                 first = last
 

@@ -57,13 +57,14 @@ def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(spark, documents,
         text = documents[row.id] or ""
         assert (row.ids, bytes(row.data)) == (whole.encode_ordinary(text), text.encode())
     assert byte_bpe.decode(byte_bpe.encode(table(spark, []), raw), raw).collect() == []
+    assert [tuple(r) for r in byte_bpe.decode(byte_bpe.encode(table(spark, [None]), raw), raw).collect()] == [(0, [], b"")]
 
 
 def test_words_are_merged_anew_once_forgotten(monkeypatch, folder):
     monkeypatch.setattr(byte_bpe, "KNOWN_WORDS", 2)
-    codec = byte_bpe.Codec((folder / byte_bpe.RANKS).read_bytes())
+    encoder = byte_bpe.Encoder((folder / byte_bpe.RANKS).read_bytes())
     words = byte_bpe.pa.array([b"quizzaciously", b"zyxwvuts", b"the", b"qqqqqqq"])
-    assert codec._words(words).to_pylist() == codec._words(words).to_pylist()
+    assert encoder._words(words).to_pylist() == encoder._words(words).to_pylist()
 
 
 def plain_alignment(both, text):
