@@ -22,6 +22,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -69,6 +70,12 @@ class Tokenizers:
         if any(_SPACE in p.lstrip(_SPACE) for p in pieces):
             raise ValueError("the piece vocabulary has pieces that run on into the next word")
         self.a_sizes, self.b_sizes = (np.fromiter(map(len, side), np.int64, len(side)) for side in (self.a_bytes, self.b_bytes))
+        self.numbers = np.array([str(i) for i in range(max(len(self.a_bytes), len(self.b_bytes)))], object)
+
+    def _same(self, parts: list[bytes], a: list[list[int]], b: list[list[int]]) -> bool:
+        """Whether both sides give back the parts' bytes."""
+        return (b"".join(map(self.a_bytes.__getitem__, chain.from_iterable(a))) == b"".join(parts)
+                == b"".join(map(self.b_bytes.__getitem__, chain.from_iterable(b))))
 
     def encode(self, parts: list[bytes]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of each part on both sides; both lists are empty where a side does not give the part back."""
@@ -78,10 +85,11 @@ class Tokenizers:
             spelled = [str(part, "utf-8") for part in some]
             a_ids = [e.ids for e in self.a.encode_batch_fast(spelled, add_special_tokens=False)]
             b_ids = self.b.encode([text[1:] for text in spelled], num_threads=1)  # it puts a space in front itself
-            for part, x, y in zip(some, a_ids, b_ids):
-                same = b"".join(map(self.a_bytes.__getitem__, x)) == part == b"".join(map(self.b_bytes.__getitem__, y))
-                a.append(x if same else [])
-                b.append(y if same else [])
+            if not self._same(some, a_ids, b_ids):
+                whole = [self._same([part], [x], [y]) for part, x, y in zip(some, a_ids, b_ids)]
+                a_ids, b_ids = ([ids if same else [] for ids, same in zip(side, whole)] for side in (a_ids, b_ids))
+            a += a_ids
+            b += b_ids
         return a, b
 
 
@@ -118,7 +126,8 @@ class _Parts:
         a, b = both.encode(parts)
         self.n_a, self.n_b = (np.fromiter(map(len, side), np.int64, len(parts)) for side in (a, b))
         self.whole = self.n_a > 0
-        a, b = (np.concatenate([*map(np.array, side), []]).astype(np.int64) for side in (a, b))
+        self.numbers = both.numbers
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
         part = np.repeat(np.arange(len(parts)), self.n_a)
         a_ends, b_ends = np.cumsum(both.a_sizes[a]), np.cumsum(both.b_sizes[b])
         last = last_of_group(a_ends, b_ends) if len(a) else np.zeros(0, np.int64)
@@ -140,7 +149,7 @@ class _Parts:
         mark[:-1][last[:-1] < last[1:]] = ";"
         mark[:-1][of[:-1] < of[1:]] = ""
         mark[-1:] = ""
-        written = (ids.astype(str).astype(object) + mark).tolist()
+        written = (self.numbers[ids] + mark).tolist()
         ends = np.cumsum(self.n_a + self.n_b).tolist()
         return np.array(["".join(written[x:y]) for x, y in zip([0, *ends], ends)], object)
 
