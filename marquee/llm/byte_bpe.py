@@ -41,8 +41,9 @@ RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 1 << 22
-SLICE_TOKENS = 1 << 19
+SLICE_TOKENS = 1 << 18
 KNOWN_WORDS = 1_000_000
+WORDS_AT_ONCE = 1 << 15
 
 # Words are numbered; p and e are the first byte of a token and of the next one, in one numbering of all words.
 _MERGE = """
@@ -134,16 +135,17 @@ class Encoder(Decoder):
         self.db.register("words", pa.table({"w": numbers, "word": words}))
         self.db.execute("CREATE OR REPLACE TABLE found AS SELECT w, ids FROM words JOIN known USING (word)")
         new = np.setdiff1d(numbers, self.db.sql("SELECT w FROM found").to_arrow_table()["w"].to_numpy(), assume_unique=True)
-        if len(new):
-            spelled = words.take(pa.array(new)).to_pylist()
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            some = new[first:first + WORDS_AT_ONCE]
+            spelled = words.take(pa.array(some)).to_pylist()
             sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
             data = np.frombuffer(b"".join(spelled), np.uint8)
             # One position stays free between words, so tokens of two words never touch.
             places = np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)
-            self.db.register("letters", pa.table({"w": np.repeat(new, sizes), "p": places.astype(np.int32), "id": self.letters[data]}))
+            self.db.register("letters", pa.table({"w": np.repeat(some, sizes), "p": places.astype(np.int32), "id": self.letters[data]}))
             self.db.execute(f"CREATE OR REPLACE TABLE merged AS {_MERGE}")
             self.db.execute("INSERT INTO known SELECT word, ids FROM merged JOIN words USING (w); INSERT INTO found FROM merged")
-            self.known += len(new)
+        self.known += len(new)
         return self.db.sql("SELECT ids FROM found ORDER BY w").to_arrow_table()["ids"].combine_chunks()
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
