@@ -2,38 +2,32 @@
 
 A sale request succeeds or fails whole, and each verdict depends on earlier
 verdicts (requests A={1}, B={1,2}, C={2}: A and C win), so no window function
-can express it.  The work is split so that only the part that truly depends
-on order runs as a fold:
+can express it.  The work is split so that only what depends on order is
+settled in rounds:
 
 1. Column expressions and joins decide everything that does not depend on
    other requests: the actor, missing fields, the promotion, and per seat in
    list order the show, the seat, the room, the promotion's validity and seats
-   repeated within the list.  Requests that fail before their first seat never
-   reach the fold.
-2. Cancellations are decided without the fold too: the first valid
-   cancellation of a ticket that was sold at the start wins, and new tickets
-   cannot be cancelled in the same log (their codes are not known yet).
-3. Shows are independent, so the fold runs per show with
-   ``groupBy(show_id).applyInPandas``.  Its input is compact (one row per
-   request or cancellation: seq and the seat ids to check), arrives sorted by
-   seq and is consumed batch by batch; its state is the occupied seats of one
-   room, so memory does not grow with the log.
-
-The fold's verdicts are joined back to the priced claims; accepted claims get
+   repeated within the list.
+2. Cancellations are decided by themselves too: the first valid cancellation
+   of a ticket that was sold at the start wins, and new tickets cannot be
+   cancelled in the same log (their codes are not known yet).  So every seat has
+   one moment from which it can be sold: the start of the log, the cancellation
+   of its last sold ticket, or never.
+3. Requests that want a seat before that moment fail.  Those left compete for
+   free seats, first come, first served, in rounds over all shows at once; a show
+   that everybody wants is spread over all tasks.
+
+The verdicts are joined back to the priced claims; accepted claims get
 new ids above the tickets' high-water mark and unique ``BOL-`` codes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from typing import Any, Iterator, Tuple
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.groups import fold_buckets
+from marquee.functions.first_come import first_come
 from marquee.functions.text import norm_code, utrim
 from marquee.operators.commands import authorize, distinct_commands, missing_sale_fields
 from marquee.operators.keys import TICKET_PREFIX, TICKET_WIDTH, assign_codes, assign_ids
@@ -43,85 +37,37 @@ from marquee.session import new_work_dir
 from marquee.sources.snapshots import materialize, read_back, write_table
 from marquee.sources.tables import load_tables
 
-# Event kinds of the per-show fold, in the order they apply at one seq.
-HOLD, CANCEL, SALE = 0, 1, 2
-# Opening holds sort before every command.
-OPENING_SEQ = -(2 ** 63)
-
-# Holds and cancellations name their seat in ``seats`` too: an integer column with NULLs would reach Python as
-# floats, which cannot tell large ids apart.
-EVENT_SCHEMA = "show_id bigint, seq bigint, etype int, seats array<bigint>, static_reason string"
-VERDICT_SCHEMA = "seq bigint, fold_reason string, fold_accepted boolean"
+# The moment from which a seat can be sold if it never becomes free; later than every command.
+NEVER = 2 ** 63 - 1
 
 LEDGER_TABLES = ("pos_commands", "tickets", "shows", "seats", "seat_types", "promotions", "employees")
 
 
-def _check_order(keys: np.ndarray, seqs: np.ndarray, last: tuple | None) -> tuple:
-    """Fail unless rows arrive sorted by (key, seq); return the last (key, seq)."""
-    same = keys[1:] == keys[:-1]
-    if bool((keys[1:] < keys[:-1]).any()) or bool((same & (seqs[1:] < seqs[:-1])).any()):
-        raise ValueError("events must arrive sorted by show and seq")
-    if last is not None and (keys[0] < last[0] or (keys[0] == last[0] and seqs[0] < last[1])):
-        raise ValueError("events must arrive sorted by show and seq")
-    return keys[-1], seqs[-1]
+def free_from(sold: DataFrame, cancels: DataFrame | None) -> DataFrame:
+    """(show_id, seat_id, since): when each seat ``sold`` at the start can be sold again, given the accepted ``cancels``."""
+    held = sold.groupBy("show_id", "seat_id").agg(F.count(F.lit(1)).alias("held"))
+    if cancels is None:
+        return held.select("show_id", "seat_id", F.lit(NEVER).alias("since"))
+    given_up = cancels.groupBy("show_id", "seat_id").agg(F.count(F.lit(1)).alias("given_up"), F.max("seq").alias("last"))
+    return held.join(given_up, ["show_id", "seat_id"], "left").select(
+        "show_id", "seat_id", F.when(F.col("given_up") >= F.col("held"), F.col("last")).otherwise(NEVER).alias("since"))
 
 
-def settle_events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold events sorted by (show, seq); yield (seq, fold_reason, fold_accepted) for each sale.
+def settle_seats(requests: DataFrame, sold: DataFrame, cancels: DataFrame | None = None) -> DataFrame:
+    """(seq, seat_reason) for each of ``requests`` (seq, show_id, seats, static_reason), in seq order.
 
-    The state is the sold tickets per seat of the current show; it is reset
-    when the next show starts, so a batch of many shows needs no more memory
-    than its largest room.
-    """
-    occupied: Counter = Counter()
-    current = None
-    last = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        last = _check_order(pdf["show_id"].to_numpy(), pdf["seq"].to_numpy(), last)
-        out_seq, out_reason, out_ok = [], [], []
-        for show, seq, etype, seats, static in zip(
-                pdf["show_id"], pdf["seq"], pdf["etype"], pdf["seats"], pdf["static_reason"]):
-            if show != current:
-                occupied = Counter()
-                current = show
-            if etype == HOLD:
-                occupied[seats[0]] += 1
-            elif etype == CANCEL:
-                if occupied[seats[0]] > 0:
-                    occupied[seats[0]] -= 1
-            else:
-                wanted = [] if seats is None else list(seats)
-                if any(occupied[s] > 0 for s in wanted):
-                    reason = "SEAT_TAKEN"
-                else:
-                    reason = static if isinstance(static, str) else None
-                if reason is None:
-                    for s in wanted:
-                        occupied[s] = 1
-                out_seq.append(seq)
-                out_reason.append(reason)
-                out_ok.append(reason is None)
-        if out_seq:
-            yield pd.DataFrame({"seq": out_seq, "fold_reason": out_reason, "fold_accepted": out_ok})
-
-
-def _settle_group(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    yield from settle_events(batches)
-
-
-def run_fold(events: DataFrame) -> DataFrame:
-    """Settle events per show.
-
-    Shows are spread over a bounded number of hash buckets; each bucket is one
-    group whose rows arrive sorted by (show, seq), so Python handles a few
-    large groups instead of one small group per show.
+    A request whose ``static_reason`` is set takes no seat; it reports SEAT_TAKEN only if one of its seats is.
     """
-    n = fold_buckets(events.sparkSession)
-    bucketed = events.withColumn("_bucket", F.pmod(F.xxhash64("show_id"), F.lit(n)))
-    ordered = bucketed.repartition(n, "_bucket").sortWithinPartitions("_bucket", "show_id", "seq", "etype")
-    return ordered.groupBy("_bucket").applyInPandas(_settle_group, VERDICT_SCHEMA)
+    wanted = requests.select("seq", "static_reason", "show_id", F.explode("seats").alias("seat_id"))
+    checked = wanted.join(free_from(sold, cancels), ["show_id", "seat_id"], "left").groupBy("seq", "static_reason").agg(
+        F.max(F.coalesce(F.col("since") > F.col("seq"), F.lit(False))).alias("taken"),
+        F.collect_list(F.struct("show_id", "seat_id")).alias("keys"))
+    checked = materialize(checked, "checked-seats")
+    held = first_come(checked.where("static_reason is null and not taken").select(F.col("seq").alias("request"), "keys"))
+    beaten = (checked.where("not taken").select("seq", F.explode("keys").alias("key")).join(held, "key")
+              .where("holder < seq").select("seq", F.lit(True).alias("beaten")).distinct())
+    return checked.join(beaten, "seq", "left").select(
+        "seq", F.when(F.col("taken") | F.col("beaten"), F.lit("SEAT_TAKEN")).otherwise(F.col("static_reason")).alias("seat_reason"))
 
 
 # --- static part of sales -------------------------------------------------------------------
@@ -148,7 +94,7 @@ def checked_sales(log: DataFrame, shows: DataFrame, seats: DataFrame, seat_types
 
 
 def sale_summaries(priced: DataFrame) -> DataFrame:
-    """Per request: the fold's seats (claims before the first static failure), that failure, ticket count, total."""
+    """Per request: the seats to check (claims before the first static failure), that failure, ticket count, total."""
     per_req = priced.groupBy("seq", "show_id").agg(
         F.min(F.when(F.col("static").isNotNull(), F.col("position"))).alias("q"),
         F.array_sort(F.collect_list(F.struct("position", "claim_seat", "static"))).alias("cl"),
@@ -158,7 +104,7 @@ def sale_summaries(priced: DataFrame) -> DataFrame:
     before_q = F.filter("cl", lambda c: F.col("q").isNull() | (c["position"] < F.col("q")))
     return per_req.select(
         "seq", "show_id", "n_claims", "claims_total",
-        F.transform(before_q, lambda c: c["claim_seat"]).alias("fold_seats"),
+        F.transform(before_q, lambda c: c["claim_seat"]).alias("checked_seats"),
         F.try_element_at(F.filter("cl", lambda c: c["position"] == F.col("q")), F.lit(1))["static"].alias("static_reason"),
     )
 
@@ -226,28 +172,16 @@ def settle(log: DataFrame, tickets: DataFrame, shows: DataFrame, seats: DataFram
         "use_promo", "ts", "static"), "priced-claims")
     reqs = materialize(reqs.select("seq", "request_id", "request_reason"), "sale-requests")
     summaries = materialize(sale_summaries(priced), "sale-summaries")
-    to_fold = summaries.filter(F.size("fold_seats") > 0)
-    sale_events = to_fold.select("show_id", "seq", F.lit(SALE).alias("etype"), F.col("fold_seats").alias("seats"),
-                                 "static_reason")
-    shows_in_play = to_fold.select("show_id").distinct()
-    holds = (tickets.filter(F.col("status") == "sold").join(shows_in_play, "show_id", "left_semi")
-             .select("show_id", F.lit(OPENING_SEQ).alias("seq"), F.lit(HOLD).alias("etype"),
-                     F.array("seat_id").alias("seats"), F.lit(None).cast("string").alias("static_reason")))
-    events = sale_events.unionByName(holds)
-    cancels = None
-    if with_cancellations:
-        cancels = cancel_verdicts(log, tickets, employees)
-        cancel_events = cancels.filter("accepted").join(shows_in_play, "show_id", "left_semi").select(
-            "show_id", "seq", F.lit(CANCEL).alias("etype"), F.array("seat_id").alias("seats"),
-            F.lit(None).cast("string").alias("static_reason"))
-        events = events.unionByName(cancel_events)
-    folded = run_fold(events)
+    cancels = materialize(cancel_verdicts(log, tickets, employees), "cancel-verdicts") if with_cancellations else None
+    settled = settle_seats(
+        summaries.where(F.size("checked_seats") > 0).select("seq", "show_id", F.col("checked_seats").alias("seats"), "static_reason"),
+        tickets.where("status = 'sold'"), cancels.where("accepted") if with_cancellations else None)
     verdicts = (reqs.select("seq", "request_id", "request_reason")
-                .join(summaries.select("seq", "n_claims", "claims_total", "fold_seats", "static_reason"), "seq", "left")
-                .join(folded, "seq", "left"))
+                .join(summaries.select("seq", "n_claims", "claims_total", "checked_seats", "static_reason"), "seq", "left")
+                .join(settled, "seq", "left"))
     reason = F.coalesce(
         F.col("request_reason"),
-        F.when(F.size("fold_seats") > 0, F.col("fold_reason")).otherwise(F.col("static_reason")),
+        F.when(F.size("checked_seats") > 0, F.col("seat_reason")).otherwise(F.col("static_reason")),
     )
     accepted = reason.isNull()
     sales = verdicts.select(
@@ -255,12 +189,9 @@ def settle(log: DataFrame, tickets: DataFrame, shows: DataFrame, seats: DataFram
         F.when(accepted, F.col("n_claims")).otherwise(F.lit(0)).cast("int").alias("tickets"),
         F.when(accepted, F.col("claims_total")).otherwise(F.lit(0)).cast(MONEY_SUM).alias("paid_total"),
     )
-    # Materialise the verdicts once: the id and code rounds below and every
-    # written table read them, and recomputing the fold each time would repeat it.
+    # Every written table and the rounds that draw ids and codes read the verdicts, so they are computed once.
     sales = materialize(sales, "sale-verdicts")
     won = priced.join(sales.filter("accepted").select("seq"), "seq", "left_semi").drop("static")
-    if cancels is not None:
-        cancels = materialize(cancels, "cancel-verdicts")
     base = apply_cancellations(tickets, cancels) if cancels is not None else tickets
     return {"sales": sales, "cancels": cancels, "claims": won, "tickets_before": base}
 

@@ -45,8 +45,8 @@ def _checks(table: str) -> list[tuple[str, Column]]:
     return rules.get(table, [])
 
 
-def constraint_violations(table: str, df: DataFrame) -> DataFrame:
-    """(table, row_id, rule) for every rule a row of ``table`` breaks."""
+def broken_rules(table: str) -> Column:
+    """The names of all rules that a row of ``table`` breaks."""
     found = []
     for f in SCHEMAS[table].fields:
         if (table, f.name) not in NULLABLE:
@@ -56,8 +56,13 @@ def constraint_violations(table: str, df: DataFrame) -> DataFrame:
             found.append(F.when(F.coalesce(F.length(f.name) > limit, F.lit(False)), F.lit(f"length:{f.name}")))
     for rule, broken in _checks(table):
         found.append(F.when(F.coalesce(broken, F.lit(False)), F.lit(rule)))
+    return F.array_compact(F.array(*found))
+
+
+def constraint_violations(table: str, df: DataFrame) -> DataFrame:
+    """(table, row_id, rule) for every rule a row of ``table`` breaks."""
     return df.select(F.lit(table).alias("table"), F.col(first_column(table)).alias("row_id"),
-                     F.explode(F.array_compact(F.array(*found))).alias("rule"))
+                     F.explode(broken_rules(table)).alias("rule"))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:

@@ -16,10 +16,11 @@ LARGE = 2 ** 53 + 1
 
 
 def test_large_seat_ids_stay_apart(spark):
-    rows = [(1, ledger.OPENING_SEQ, ledger.HOLD, [LARGE], None), (1, 1, ledger.SALE, [LARGE], None),
-            (1, 2, ledger.SALE, [LARGE - 1], None), (1, 3, ledger.CANCEL, [LARGE], None), (1, 4, ledger.SALE, [LARGE], None)]
-    events = spark.createDataFrame(rows, ledger.EVENT_SCHEMA)
-    found = {r.seq: r.fold_reason for r in ledger.run_fold(events).collect()}
+    requests = spark.createDataFrame([(1, 1, [LARGE], None), (2, 1, [LARGE - 1], None), (4, 1, [LARGE], None)],
+                                     "seq long, show_id long, seats array<long>, static_reason string")
+    sold = spark.createDataFrame([(1, LARGE)], "show_id long, seat_id long")
+    cancels = spark.createDataFrame([(3, 1, LARGE)], "seq long, show_id long, seat_id long")
+    found = {r.seq: r.seat_reason for r in ledger.settle_seats(requests, sold, cancels).collect()}
     assert found == {1: "SEAT_TAKEN", 2: None, 4: None}
 
 
