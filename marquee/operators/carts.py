@@ -6,70 +6,26 @@ the selection is the seq of its last counted click.  Both come from one
 aggregation per (selection, show, seat), which Spark combines map-side.
 
 Cart edits do depend on order (a decrement of an absent item is ignored, an
-item at zero disappears and a later add restarts it at one), so carts are
-folded in seq order by ``applyInPandas`` over a bounded number of hash
-buckets of carts.  Rows reach the fold sorted by (cart, seq) in Arrow batches,
-and the fold keeps only the current cart's items, so memory does not grow
-with the number of events.
+item at zero disappears and a later add restarts it at one).  But what any run
+of edits does to one product is told by three numbers: quantities up to ``t``
+become ``z`` and larger ones grow by ``s``.  Two such runs make a third, so runs
+are summed up within blocks of seq, then the blocks within larger blocks, and
+so on.  A block holds at most ``2 ** BLOCK_BITS`` runs, however many edits one
+cart receives.
 """
 
 from __future__ import annotations
 
-from typing import Any, Iterator, Tuple
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.commands import distinct_commands
 from marquee.schemas import MONEY_SUM
 from marquee.sources.tables import load_tables
 
-CART_SCHEMA = "cart_id bigint, product_id bigint, quantity int"
-
-
-def fold_carts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Apply cart events sorted by (cart, seq); yield each cart's final items when the next cart starts."""
-    items: dict = {}
-    current = None
-    last = None
-
-    def flush():
-        if current is not None and items:
-            return pd.DataFrame({"cart_id": [current] * len(items), "product_id": list(items),
-                                 "quantity": list(items.values())})
-        return None
-
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        carts, seqs = pdf["cart_id"].to_numpy(), pdf["seq"].to_numpy()
-        same = carts[1:] == carts[:-1]
-        if (bool((carts[1:] < carts[:-1]).any()) or bool((same & (seqs[1:] < seqs[:-1])).any())
-                or (last is not None and (carts[0] < last[0] or (carts[0] == last[0] and seqs[0] < last[1])))):
-            raise ValueError("cart events must arrive sorted by cart and seq")
-        last = (carts[-1], seqs[-1])
-        for cart, product, action, delta in zip(pdf["cart_id"], pdf["product_id"], pdf["action"], pdf["delta"]):
-            if cart != current:
-                done = flush()
-                if done is not None:
-                    yield done
-                items, current = {}, cart
-            if action == "add":
-                items[product] = items.get(product, 0) + 1
-            elif product in items:
-                q = items[product] + int(delta)
-                if q <= 0:
-                    del items[product]
-                else:
-                    items[product] = q
-    done = flush()
-    if done is not None:
-        yield done
-
-
-def _cart_group(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    yield from fold_carts(batches)
+BLOCK_BITS = 16
+# Seqs fit in 63 bits.
+LEVELS = range(BLOCK_BITS, 64, BLOCK_BITS)
 
 
 def cart_events(log: DataFrame, products: DataFrame) -> DataFrame:
@@ -84,13 +40,32 @@ def cart_events(log: DataFrame, products: DataFrame) -> DataFrame:
         "cart_id", "seq", "product_id", "action", "delta")
 
 
+def _join_runs(first: Column, second: Column) -> Column:
+    """The run that does to every quantity what ``first`` and then ``second`` do."""
+    return F.struct(
+        F.greatest(first["t"], second["t"] - first["s"]).alias("t"),
+        F.when(first["z"] <= second["t"], second["z"]).otherwise(first["z"] + second["s"]).alias("z"),
+        (first["s"] + second["s"]).alias("s"))
+
+
 def replay_carts(log: DataFrame, products: DataFrame) -> DataFrame:
     """(cart_id, product_id, quantity > 0) still in each cart after its events."""
-    events = cart_events(log, products)
-    n = 4 * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucketed = events.withColumn("_bucket", F.pmod(F.xxhash64("cart_id"), F.lit(n)))
-    ordered = bucketed.repartition(n, "_bucket").sortWithinPartitions("_bucket", "cart_id", "seq")
-    return ordered.groupBy("_bucket").applyInPandas(_cart_group, CART_SCHEMA)
+    zero = F.lit(0).cast("bigint")
+    add = F.struct((zero - 1).alias("t"), zero.alias("z"), (zero + 1).alias("s"))
+    change = F.struct(F.greatest(zero, -F.col("delta").cast("bigint")).alias("t"), zero.alias("z"), F.col("delta").cast("bigint").alias("s"))
+    nothing = F.struct((zero - 1).alias("t"), zero.alias("z"), zero.alias("s"))
+    runs = cart_events(log, products).select(
+        "cart_id", "product_id", F.col("seq").alias("place"), F.when(F.col("action") == "add", add).otherwise(change).alias("run"))
+    for _ in LEVELS:
+        runs = (runs.groupBy("cart_id", "product_id", F.shiftright("place", BLOCK_BITS).alias("block"))
+                .agg(F.array_sort(F.collect_list(F.struct("place", "run"))).alias("runs"))
+                .select("cart_id", "product_id", F.col("block").alias("place"),
+                        F.aggregate("runs", nothing, lambda done, x: _join_runs(done, x["run"])).alias("run")))
+    runs = runs.groupBy("cart_id", "product_id").agg(F.array_sort(F.collect_list(F.struct("place", "run"))).alias("runs")).select(
+        "cart_id", "product_id", F.aggregate("runs", nothing, lambda done, x: _join_runs(done, x["run"])).alias("run"))
+    # Every cart starts without the product.
+    left = F.when(F.col("run.t") >= 0, F.col("run.z")).otherwise(F.col("run.s"))
+    return runs.select("cart_id", "product_id", left.cast("int").alias("quantity")).where("quantity > 0")
 
 
 def cart_totals(carts: DataFrame, products: DataFrame) -> DataFrame:
