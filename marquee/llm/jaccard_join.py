@@ -124,7 +124,7 @@ def ngram_classes(docs: DataFrame, n: int, key: str = "doc_id", text: str = "tex
 
 
 def _members(docs: DataFrame, n: int, percent: int, limits: list[int], bands: list[Band]) -> DataFrame:
-    """(bucket, node) of every class, in its own band and, where a smaller partner may lie there, the one below."""
+    """(bucket, node) of every class, in its own band and in all lower ones where a smaller partner may lie."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
@@ -134,7 +134,7 @@ def _members(docs: DataFrame, n: int, percent: int, limits: list[int], bands: li
                     continue
                 seen.add(node)
                 band = int(np.searchsorted(limits, len(items)))
-                numbers = [band] + [band - 1] * (band > 0 and 100 * limits[band - 1] >= percent * len(items))
+                numbers = [band, *(b for b in range(band) if 100 * limits[b] >= percent * len(items))]
                 for number in numbers:
                     buckets.append(_signatures(items, number, bands[number]))
                     nodes.append(np.full(len(buckets[-1]), node))
@@ -186,7 +186,7 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "d
     band = F.lit(0)
     for limit in limits[:-1]:
         band = band + (F.col("size") > limit).cast("int")
-    counts = dict(classes.where("size > 0").select("node", "size").distinct().groupBy(band).count().collect())
+    counts = dict(classes.where("size > 0").select("node", band.alias("band")).distinct().groupBy("band").count().collect())
     bands = [allocate(low + 1, high, counts.get(i, 0) + counts.get(i + 1, 0), percent)
              for i, (low, high) in enumerate(zip([0, *limits], limits))]
     groups = similar_groups(_members(docs, n, percent, limits, bands), lambda nodes: _sets_of(docs, n, nodes), percent)

@@ -37,7 +37,7 @@ def copies():
             *[(100 + i, " ".join(base[:290] + prose(i % 10))) for i in range(40)]]
 
 
-@pytest.mark.parametrize("n,percent", [(3, 90), (5, 80)])
+@pytest.mark.parametrize("n,percent", [(3, 90), (5, 80), (3, 50)])
 def test_jaccard_groups_equal_all_pairs(spark, copies, n, percent):
     sets = []
     for _, text in copies:
@@ -55,6 +55,13 @@ def test_jaccard_groups_equal_all_pairs(spark, copies, n, percent):
     assert got == want
 
 
+def test_jaccard_groups_of_tiny_and_empty_tables(spark):
+    assert jaccard_join.jaccard_groups(table(spark, []), 3, 90).collect() == []
+    assert jaccard_join.keep_one_of_each(table(spark, [])).collect() == []
+    found = jaccard_join.jaccard_groups(table(spark, [(1, "a b c"), (2, "A b\tc"), (3, "a"), (4, None)]), 3, 90).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 0, 4)]
+
+
 def test_one_deletion_index_finds_the_same_groups(spark, copies, monkeypatch):
     plain = Counter(tuple(r) for r in jaccard_join.jaccard_groups(table(spark, copies), 3, 90).collect())
     chosen = jaccard_join.allocate
