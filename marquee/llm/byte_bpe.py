@@ -177,41 +177,51 @@ def _decoder(ranks: bytes) -> Decoder:
     return Decoder(ranks)
 
 
-def encode(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", doc_text: str = "text") -> DataFrame:
-    """Token ids of every text: ``id`` and ``ids`` (empty for null texts); ``ranks`` is a rank file's content."""
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, data, offsets in texts.slices(batch.column(1), SLICE_BYTES):
+            ids, ends = encoder.encode(data, offsets)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(first, len(offsets) - 1), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["id", "ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], decoder: Decoder) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tokens, first = _offsets(batch.column("ids")), 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(tokens, tokens[first] + SLICE_TOKENS, "right")) - 1)
+            part = batch.slice(first, last - first)
+            yield pa.RecordBatch.from_arrays([part.column("id"), part.column("ids"), decoder.decode(part.column("ids"))],
+                                             ["id", "ids", "data"])
+            first = last
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in texts.slices(batch.column(1), SLICE_BYTES):
-                ids, ends = _encoder(ranks).encode(data, offsets)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, len(offsets) - 1), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)], ["id", "ids"])
 
-    return docs.select(F.col(doc_id).cast("long").alias("id"), F.col(doc_text).cast("string").alias("text")) \
-        .mapInArrow(run, "id long, ids array<int>")
+def _texts(docs: DataFrame, doc_id: str, doc_text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).cast("long").alias("id"), F.col(doc_text).cast("string").alias("text"))
+
+
+def encode(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", doc_text: str = "text") -> DataFrame:
+    """Token ids of every text: ``id`` and ``ids`` (empty for null texts); ``ranks`` is a rank file's content."""
+    return _texts(docs, doc_id, doc_text).mapInArrow(lambda batches: _encode(batches, _encoder(ranks)), "id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``id`` and ``ids`` with ``data``, the bytes the ids stand for; an id outside the vocabulary stands for none."""
+    return encoded.select("id", "ids").mapInArrow(lambda batches: _decode(batches, _decoder(ranks)), "id long, ids array<int>, data binary")
+
 
+def round_trip(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", doc_text: str = "text") -> DataFrame:
+    """:func:`encode` and :func:`decode` in one task each, so that one process holds one vocabulary for both."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            tokens, first = _offsets(ids), 0
-            while first < len(ids):
-                last = max(first + 1, int(np.searchsorted(tokens, tokens[first] + SLICE_TOKENS, "right")) - 1)
-                part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("ids"), _decoder(ranks).decode(part.column("ids"))],
-                                                 ["id", "ids", "data"])
-                first = last
+        yield from _decode(_encode(batches, _encoder(ranks)), _encoder(ranks))
 
-    return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, data binary")
+    return _texts(docs, doc_id, doc_text).mapInArrow(run, "id long, ids array<int>, data binary")
 
 
 def round_trip_job(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the bytes they decode to."""
     ranks = Path(tokenizer_folder(), RANKS).read_bytes()
-    found = decode(encode(spark.read.parquet(table_path(source, "documents")), ranks), ranks)
+    found = round_trip(spark.read.parquet(table_path(source, "documents")), ranks)
     return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("data", 256).alias("decoded_sha256"))

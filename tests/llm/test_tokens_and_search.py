@@ -56,6 +56,7 @@ def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(spark, documents,
     for row in found:
         text = documents[row.id] or ""
         assert (row.ids, bytes(row.data)) == (whole.encode_ordinary(text), text.encode())
+    assert sorted(byte_bpe.round_trip(table(spark, documents), raw).collect()) == sorted(found)
     assert byte_bpe.decode(byte_bpe.encode(table(spark, []), raw), raw).collect() == []
     assert [tuple(r) for r in byte_bpe.decode(byte_bpe.encode(table(spark, [None]), raw), raw).collect()] == [(0, [], b"")]
 
