@@ -8,6 +8,10 @@ Fact tables are partitioned by month so later scans prune by date.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +26,10 @@ MONTH = "month"
 WRITTEN = SCHEMAS | {"concession_sales": T.StructType([
     T.StructField(f.name, T.DecimalType(20, 2)) if f.name == "total" else f for f in SCHEMAS["concession_sales"].fields])}
 NO_SALE_MONTH = "none"
+# Folders written within each open scratch() block, innermost last.
+_SCRATCH: ContextVar[tuple[list[str], ...]] = ContextVar("scratch", default=())
+# With this setting, Spark deletes a query's shuffle files as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _month(ts) -> "F.Column":
@@ -56,15 +64,42 @@ def write_and_read(spark: SparkSession, df: DataFrame, name: str, job: str) -> D
     return spark.read.schema(schema).parquet(path)
 
 
-def materialize(df: DataFrame, job: str) -> DataFrame:
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`materialize` writes within the block when the block ends, except what it is told to keep.
+
+    Frames that read a deleted table can no longer be computed, so the block must write its results with ``keep``.
+    """
+    written: list[str] = []
+    token = _SCRATCH.set((*_SCRATCH.get(), written))
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame, job: str, keep: bool = False) -> DataFrame:
     """Compute ``df`` once into Parquet under the shared folder and continue from the written copy.
 
     Used where a result feeds several later steps, so its lineage is not
     recomputed for each of them and a lost executor only costs the later steps.
+    The copy lasts until the :func:`scratch` block around it ends; with ``keep``, until the next outer one ends.
     """
     spark = df.sparkSession
-    path = f"{new_work_dir(spark, job)}/part.parquet"
-    df.write.parquet(path)
+    folder = new_work_dir(spark, job)
+    blocks = _SCRATCH.get()
+    if len(blocks) > keep:
+        blocks[-1 - keep].append(folder)
+    path = f"{folder}/part.parquet"
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
