@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
-from marquee.llm.linking import similar_groups
-from marquee.sources.snapshots import materialize, with_row_keys
+from marquee.llm.linking import shared_buckets, similar_groups
+from marquee.sources.snapshots import materialize, scratch, with_row_keys
 from marquee.sources.tables import table_path
 
 BAND_GROWTH = 1.25
 # Assumed chance that an unrelated document holds a given n-gram; only costs depend on it, not results.
 SHARED_CHANCE = 0.1
 FILTER_BITS = 22
+# The index is built in so many parts, one after the other, and only buckets with several members are kept of each.
+INDEX_PARTS = 4
 _SPAN = np.uint64(32)
 
 
@@ -123,8 +126,11 @@ def ngram_classes(docs: DataFrame, n: int, key: str = "doc_id", text: str = "tex
         .mapInArrow(hashed, "id long, size long, node long")
 
 
-def _members(docs: DataFrame, n: int, percent: int, limits: list[int], bands: list[Band]) -> DataFrame:
-    """(bucket, node) of every class, in its own band and in all lower ones where a smaller partner may lie."""
+def _members(docs: DataFrame, n: int, percent: int, limits: list[int], bands: list[Band], part: int = 0, parts: int = 1) -> DataFrame:
+    """(bucket, node) of every class, in its own band and in all lower ones where a smaller partner may lie.
+
+    With several ``parts``, only the buckets whose hashes belong to ``part``.
+    """
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
@@ -136,7 +142,8 @@ def _members(docs: DataFrame, n: int, percent: int, limits: list[int], bands: li
                 band = int(np.searchsorted(limits, len(items)))
                 numbers = [band, *(b for b in range(band) if 100 * limits[b] >= percent * len(items))]
                 for number in numbers:
-                    buckets.append(_signatures(items, number, bands[number]))
+                    found = _signatures(items, number, bands[number])
+                    buckets.append(found[found % np.uint64(parts) == part] if parts > 1 else found)
                     nodes.append(np.full(len(buckets[-1]), node))
                     waiting += len(buckets[-1])
                 if waiting > 200_000:
@@ -179,6 +186,11 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "d
     A link joins two documents whose sets of ``n``-grams have a similarity of at least ``percent`` / 100.
     Rows with a null id take part; a group of only such rows has no component id.
     """
+    with scratch(docs.sparkSession):
+        return materialize(_groups(docs, n, percent, key, text), "document-groups", keep=True)
+
+
+def _groups(docs: DataFrame, n: int, percent: int, key: str, text: str) -> DataFrame:
     docs = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     classes = materialize(ngram_classes(docs, n, "id"), "ngram-classes")
     largest = classes.agg(F.max("size")).first()[0] or 1
@@ -189,7 +201,9 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "d
     counts = dict(classes.where("size > 0").select("node", band.alias("band")).distinct().groupBy("band").count().collect())
     bands = [allocate(low + 1, high, counts.get(i, 0) + counts.get(i + 1, 0), percent)
              for i, (low, high) in enumerate(zip([0, *limits], limits))]
-    groups = similar_groups(_members(docs, n, percent, limits, bands), lambda nodes: _sets_of(docs, n, nodes), percent)
+    parts = [materialize(shared_buckets(_members(docs, n, percent, limits, bands, part, INDEX_PARTS)), "shared-buckets")
+             for part in range(INDEX_PARTS)]
+    groups = similar_groups(reduce(DataFrame.unionAll, parts), lambda nodes: _sets_of(docs, n, nodes), percent)
     first = classes.where("size > 0").groupBy("node").agg(F.min("id").alias("first"))
     placed = materialize(first.join(groups, "node", "left").select(
         "node", "first", F.coalesce("component", "node").alias("component")), "placed-classes")
@@ -203,10 +217,12 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "d
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group, with all its columns: the one of the smallest id; rows without an id come last."""
     keyed = with_row_keys(docs, "_row_key")
-    groups = jaccard_groups(keyed, n, percent, "_row_key").select(F.col("id").alias("_row_key"), "component_id")
-    groups = materialize(groups.join(keyed.select("_row_key", "doc_id"), "_row_key"), "grouped-rows")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "_row_key")).alias("first"))
-    copies = groups.join(first.select("first._row_key"), "_row_key", "left_anti").select("_row_key")
+    with scratch(docs.sparkSession):
+        groups = jaccard_groups(keyed, n, percent, "_row_key").select(F.col("id").alias("_row_key"), "component_id")
+        groups = materialize(groups.join(keyed.select("_row_key", "doc_id"), "_row_key"), "grouped-rows")
+        first = groups.groupBy("component_id").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "_row_key")).alias("first"))
+        copies = materialize(groups.join(first.select("first._row_key"), "_row_key", "left_anti").select("_row_key"), "copies", keep=True)
     return keyed.join(copies, "_row_key", "left_anti").select(docs.columns)
 
 

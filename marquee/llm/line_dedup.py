@@ -1,9 +1,11 @@
 """Corpus-wide removal of repeated and nearly repeated lines, with DataFrame functions only.
 
 A line is described by its overlapping pieces of ``SHINGLE`` characters, one starting at every character, so text
-without spaces is compared like any other.  Lines with equal MinHash values in one of ``BANDS`` bands are compared by the
-exact Jaccard similarity of their pieces; similar lines form components, and each component keeps one line: the
-one whose first document has the smallest id, at its first place there.
+without spaces is compared like any other.  MinHash values come from one permutation: the hashes of a line's pieces are
+put in order, and each of ``BANDS`` bands takes the ``ROWS`` hashes that follow its own starting point, going on from the
+start after the last one.  Lines that agree in a band are compared by the exact Jaccard similarity of their pieces;
+similar lines form components, and each component keeps one line: the one whose first document has the smallest id,
+at its first place there.
 
 Lines are told apart by a 64-bit hash, and equal lines are compared once, so a line that half of all documents
 hold costs no more than any other.  Lines shorter than a piece are removed as exact copies only, and blank lines
@@ -16,13 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.linking import similar_groups
-from marquee.sources.snapshots import materialize
+from marquee.llm.linking import shared_buckets, similar_groups
+from marquee.sources.snapshots import materialize, scratch
 from marquee.sources.tables import table_path
 
 SHINGLE = 9
-# Lines are cut into blocks of so many piece starts first, as finding a character takes time in proportion to its place.
-BLOCK = 64
+# In this encoding every character takes two bytes (rare ones four), so a piece is found without reading what precedes it.
+ENCODING, WIDTH = "UTF-16BE", 2
 BANDS, ROWS = 8, 3
 SIMILARITY = 80
 # A side of a join is sent to all executors only up to this many 64-bit keys.
@@ -35,52 +37,41 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line")))
 
 
-def _only(lines: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The lines whose hash is among ``nodes``; a set of keys of checked size spares the lines a shuffle."""
-    return lines.join(F.broadcast(nodes) if nodes.count() <= SENT_KEYS else nodes, "node", "left_semi")
+def pieces(line: Column) -> Column:
+    """Distinct hashes of the pieces that start at every character; a line shorter than a piece is one piece."""
+    size = SHINGLE * WIDTH
 
+    def cut(encoded: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(encoded) - (size - 1), F.lit(1)), F.lit(WIDTH))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(encoded, at, F.lit(size))))
 
-def _pieces() -> Column:
-    """Hashes of the pieces that start at every character of ``line``; none if it is shorter than a piece."""
-    blocks = F.regexp_extract_all("line", F.lit(rf"(?s)(?=(.{{{SHINGLE},{BLOCK + SHINGLE - 1}}})).{{1,{BLOCK}}}"), 1)
-    return F.flatten(F.transform(blocks, lambda b: F.transform(
-        F.sequence(F.lit(1), F.length(b) - (SHINGLE - 1)), lambda i: F.xxhash64(F.substring(b, i, F.lit(SHINGLE))))))
+    # The outer transform encodes the line once for all its pieces.
+    return F.array_distinct(F.element_at(F.transform(F.array(F.encode(line, ENCODING)), cut), 1))
 
 
-def _turned(h: Column, bits: int) -> Column:
-    return F.shiftleft(h, bits).bitwiseOR(F.shiftrightunsigned(h, 64 - bits)) if bits else h
+def line_buckets(lines: DataFrame) -> DataFrame:
+    """(bucket, node): one bucket for each band of a line's MinHash values."""
+    starts = [(b << 64) // BANDS - (1 << 63) for b in range(BANDS)]
+    ordered = (lines.select("node", F.sort_array(pieces(F.col("line"))).alias("own"))
+               .select("node", "own", F.sort_array(F.concat("own", F.array(*map(F.lit, starts)))).alias("all")))
+    # A row for each band keeps the generated code short enough for the JVM to compile.
+    banded = (ordered.select("node", "own", "all", F.posexplode(F.array(*map(F.lit, starts))).alias("band", "start"))
+              .select("node", "own", "band", (F.array_position("all", F.col("start")) - F.col("band") - 1).alias("before")))
+    chosen = [F.get("own", ((F.col("before") + r) % F.size("own")).cast("int")) for r in range(ROWS)]
+    return banded.select(F.xxhash64("band", *chosen).alias("bucket"), "node")
 
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """(bucket, node): one bucket for each band of MinHash values of a line."""
-    hashed = lines.select("node", F.explode(_pieces()).alias("h")) \
-        .select("node", *[(F.xxhash64("h", F.lit(k)) if k else F.col("h")).alias(f"h{k}") for k in range(-(-BANDS * ROWS // 8))])
-    # The largest value of a hash is as good a sample as the smallest, and so are those of its bits turned by 16, 32 or 48.
-    least = hashed.groupBy("node").agg(*[(F.max if i % 2 else F.min)(_turned(F.col(f"h{i // 8}"), i // 2 % 4 * 16)).alias(f"m{i}")
-                                         for i in range(BANDS * ROWS)])
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    return least.select("node", F.explode(F.array(*bands)).alias("bucket"))
-
-
-def line_places(docs: DataFrame) -> DataFrame:
-    """(doc_id, node) of every line that is not blank, written once."""
-    return materialize(_lines(docs).select("doc_id", "node"), "line-places")
-
-
-def repeated_lines(docs: DataFrame, places: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """(node, keep_in) of every line that occurs more than once or resembles another one.
 
-    ``places`` are the documents' :func:`line_places`.
     ``keep_in`` is the document that keeps it; ``kept`` is false for lines another line stands for.
     """
-    first = materialize(places.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("node").alias("n")), "distinct-lines")
-
-    def pieces_of(nodes: DataFrame) -> DataFrame:
-        wanted = materialize(nodes, "compared-lines")
-        return (_only(_lines(docs), wanted).select("node", F.array_distinct(_pieces()).alias("items"))
-                .groupBy("node").agg(F.first("items").alias("items")))
-
-    groups = similar_groups(_buckets(_lines(docs)), pieces_of, percent)
+    first = materialize(_lines(docs).groupBy("node").agg(
+        F.min("doc_id").alias("first"), F.count("node").alias("n"), F.first("line").alias("line")), "distinct-lines")
+    shared = materialize(shared_buckets(line_buckets(first.where(F.length("line") >= SHINGLE))), "shared-buckets")
+    texts = first.select("node", F.col("line").alias("items"))
+    groups = similar_groups(shared, lambda nodes: texts.join(nodes, "node", "left_semi"), percent, pieces)
+    first = first.drop("line")
     marked = materialize(first.join(groups, "node", "left").where("n > 1 or component is not null"), "repeated-lines")
     keeper = (marked.where("component is not null").groupBy("component")
               .agg(F.min(F.struct(F.col("first").isNull().alias("late"), "first", "node")).alias("keeper")))
@@ -88,19 +79,24 @@ def repeated_lines(docs: DataFrame, places: DataFrame, percent: int = SIMILARITY
             .select("node", F.col("first").alias("keep_in"), F.coalesce(F.col("keeper.node") == F.col("node"), F.lit(True)).alias("kept")))
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = SIMILARITY, removed: str | None = None) -> DataFrame:
-    """``docs`` with every repeated line left in one place only; ``removed`` names a column for their number."""
-    places = line_places(docs)
-    repeated = materialize(repeated_lines(docs, places, percent), "line-decisions")
+def _line_lists(docs: DataFrame, percent: int) -> DataFrame:
+    """(listed_id, gone, once): the hashes of the lines each document loses, and of those it keeps once only."""
+    repeated = materialize(repeated_lines(docs, percent), "line-decisions")
     few = repeated.count() <= SENT_KEYS
-    found = (places.join(F.broadcast(repeated) if few else repeated, "node")
+    found = (_lines(docs).select("doc_id", "node").join(F.broadcast(repeated) if few else repeated, "node")
              .select("doc_id", "node", (F.col("kept") & F.col("doc_id").eqNullSafe(F.col("keep_in"))).alias("stays")))
     # A line that stays is listed only if its document repeats it.
     listed = found.groupBy("doc_id", "node").agg(F.first("stays").alias("stays"), F.count("node").alias("n")) \
         .where("not stays or n > 1")
-    lists = materialize(listed.groupBy("doc_id").agg(
+    return listed.groupBy("doc_id").agg(
         F.collect_list(F.when(~F.col("stays"), F.col("node"))).alias("gone"),
-        F.collect_list(F.when(F.col("stays"), F.col("node"))).alias("once")).withColumnRenamed("doc_id", "listed_id"), "line-lists")
+        F.collect_list(F.when(F.col("stays"), F.col("node"))).alias("once")).withColumnRenamed("doc_id", "listed_id")
+
+
+def drop_repeated_lines(docs: DataFrame, percent: int = SIMILARITY, removed: str | None = None) -> DataFrame:
+    """``docs`` with every repeated line left in one place only; ``removed`` names a column for their number."""
+    with scratch(docs.sparkSession):
+        lists = materialize(_line_lists(docs, percent), "line-lists", keep=True)
     lines = F.split("text", "\n")
     hashes = F.transform(lines, lambda x: F.xxhash64(x))
 

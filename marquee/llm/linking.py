@@ -14,48 +14,63 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.groups import components
-from marquee.sources.snapshots import materialize
+from marquee.sources.snapshots import materialize, scratch
 
 SKETCH_WORDS = 16
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def as_stored(items: Column) -> Column:
+    """Sets written as arrays of their items."""
+    return items
+
+
+def similar(pairs: DataFrame, sets: DataFrame, percent: int, listed: Callable[[Column], Column] = as_stored) -> DataFrame:
     """The pairs (a, b) whose ``items`` have a Jaccard similarity of at least ``percent`` / 100."""
     left = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", listed(F.col("x")).alias("x"), listed(F.col("y")).alias("y"))
             .where(100 * F.least(F.size("x"), F.size("y")) >= percent * F.greatest(F.size("x"), F.size("y")))
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
-def sketches(sets: DataFrame) -> DataFrame:
+def sketches(sets: DataFrame, listed: Callable[[Column], Column] = as_stored) -> DataFrame:
     """(node, size, s0, s1, ...): the parity of the items that fall on each of 64 * SKETCH_WORDS bits.
 
     Every item that only one of two sets holds flips one bit, so the sketches of two sets differ in at most as
     many bits as the sets do in items.
     """
-    items = sets.select("node", F.explode("items").alias("item"))
+    items = sets.select("node", F.explode(listed(F.col("items"))).alias("item"))
     word, bit = F.pmod("item", F.lit(SKETCH_WORDS)), F.expr("shiftleft(1L, cast(shiftrightunsigned(item, 40) & 63 AS int))")
     return items.select("node", word.alias("word"), bit.alias("bit")).groupBy("node").agg(
         F.count("bit").alias("size"), *[F.bit_xor(F.when(F.col("word") == i, F.col("bit")).otherwise(0)).alias(f"s{i}")
                                         for i in range(SKETCH_WORDS)])
 
 
-def similar_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, node) of the buckets that hold different nodes, with the number of their members."""
+    bucket = Window.partitionBy("bucket")
+    return (members.withColumn("low", F.min("node").over(bucket)).withColumn("high", F.max("node").over(bucket))
+            .withColumn("met", F.count("node").over(bucket)).where("low <> high").select("bucket", "node", "met"))
+
+
+def similar_groups(shared: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
+                   listed: Callable[[Column], Column] = as_stored) -> DataFrame:
     """(node, component) of all nodes linked with another one.
 
-    ``members`` (bucket, node) holds every pair worth comparing in a common bucket; ``sets_of`` gives
-    (node, items) with distinct items for the nodes of a frame.
+    ``shared``, the written :func:`shared_buckets`, holds every pair worth comparing in a common bucket.  ``sets_of``
+    gives (node, items) for the nodes of a frame; ``listed`` turns stored ``items`` into an array of distinct ones.
     """
+    with scratch(shared.sparkSession):
+        return materialize(_groups(shared, sets_of, percent, listed), "similar-groups", keep=True)
+
+
+def _groups(shared: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, listed: Callable[[Column], Column]) -> DataFrame:
     bucket = Window.partitionBy("bucket")
-    shared = materialize(
-        members.withColumn("low", F.min("node").over(bucket)).withColumn("high", F.max("node").over(bucket))
-        .withColumn("met", F.count("node").over(bucket)).where("low <> high").select("bucket", "node", "met"), "shared-buckets")
     # The node that meets most others over all its buckets is the likeliest original of a group of copies; another
     # representative, by hash, gives those it is not similar to a second chance.
     central = shared.join(shared.groupBy("node").agg(F.sum("met").alias("all")), "node") \
@@ -63,7 +78,7 @@ def similar_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     starred = shared.join(central.select("bucket", F.explode(F.array("most.node", "other.node")).alias("rep")), "bucket")
     sets = materialize(sets_of(shared.select("node").distinct()), "compared-sets")
     tried = starred.where("node <> rep").select(F.least("node", "rep").alias("a"), F.greatest("node", "rep").alias("b")).distinct()
-    links = materialize(similar(tried, sets, percent), "first-links")
+    links = materialize(similar(tried, sets, percent, listed), "first-links")
     groups = materialize(components(links), "first-groups")
 
     placed = (shared.select("bucket", "node").join(groups, "node", "left")
@@ -72,7 +87,7 @@ def similar_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
               .where("low <> high").drop("low", "high"))
     placed = materialize(placed, "open-buckets")
     sketched = materialize(
-        placed.join(sketches(sets.join(placed.select("node").distinct(), "node", "left_semi")), "node"), "sketched-buckets")
+        placed.join(sketches(sets.join(placed.select("node").distinct(), "node", "left_semi"), listed), "node"), "sketched-buckets")
     other = sketched.select([F.col(c).alias(f"{c}_2") for c in sketched.columns])
     # The condition is part of the join, so pairs whose sketches rule them out are never rows.
     apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"s{i}_2"))) for i in range(1, SKETCH_WORDS)),
@@ -80,6 +95,6 @@ def similar_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame]
     near = ((F.col("bucket") == F.col("bucket_2")) & (F.col("node") < F.col("node_2")) & (F.col("component") != F.col("component_2"))
             & (apart * (100 + percent) <= (F.col("size") + F.col("size_2")) * (100 - percent)))
     rest = sketched.join(other, near).select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct()
-    more = similar(rest, sets, percent)
+    more = similar(rest, sets, percent, listed)
     known = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     return components(known.unionAll(more))
