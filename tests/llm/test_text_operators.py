@@ -116,6 +116,25 @@ def test_near_copies_of_lines_are_found_at_any_character(spark):
     assert {r.doc_id for r in rows if r.text} == {1, 3, 5}
 
 
+def test_similar_lines_meet_in_a_bucket(spark):
+    """Recall against all pairs at similarity 0.8 or more, for short, long and repetitive lines made up for the test."""
+    def cut(line):
+        return {line[i:i + line_dedup.SHINGLE] for i in range(len(line) - line_dedup.SHINGLE + 1)}
+
+    lines = []
+    for i in range(400):
+        line = " ".join(prose(RNG.choice([4, 12, 40, 150]))) * RNG.choice([1, 1, 3])
+        at = [RNG.randrange(len(line)) for _ in range(max(1, len(line) // 90))]
+        lines += [line, "".join("#" if k in at else c for k, c in enumerate(line))]
+    frame = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
+    buckets = {}
+    for r in line_dedup.line_buckets(frame).collect():
+        buckets.setdefault(r.node, set()).add(r.bucket)
+    sets = [cut(line) for line in lines]
+    near = [(a, b) for a in range(len(sets)) for b in range(a) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    assert len(near) > 100 and sum(bool(buckets[a] & buckets[b]) for a, b in near) >= 0.95 * len(near)
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = table(spark, [(i, " ".join(prose(1 + i % 90))) for i in range(300)]).unionAll(
         table(spark, [(1000 + i, " ".join(prose(20))) for i in range(40)], source=None)).unionAll(
