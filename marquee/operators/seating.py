@@ -61,24 +61,26 @@ def generate_seats(rooms: DataFrame) -> DataFrame:
     )
 
 
-def sold_pairs(tickets: DataFrame) -> DataFrame:
-    """Distinct (show_id, seat_id) held by a sold ticket."""
-    return tickets.filter(F.col("status") == "sold").select("show_id", "seat_id").distinct()
+def sold_seats(tickets: DataFrame) -> DataFrame:
+    """(show_id, sold): the seats that sold tickets hold, as one array for each show."""
+    return tickets.filter(F.col("status") == "sold").groupBy("show_id").agg(F.collect_set("seat_id").alias("sold"))
 
 
 def seat_map(shows: DataFrame, rooms: DataFrame, seats: DataFrame, seat_types: DataFrame,
              tickets: DataFrame) -> DataFrame:
-    """Per show, every seat of its room with type, price, room name and whether it is occupied."""
+    """Per show, every seat of its room with type, price, room name and whether it is occupied.
+
+    Sold seats travel with their show, so nothing is shuffled or sorted once there is a row for every seat.
+    """
     room_seats = (
         seats.join(rooms.select("room_id", F.col("name").alias("room_name")), "room_id")
         .join(seat_types.select("seat_type_id", F.col("name").alias("seat_type"), "base_price"), "seat_type_id")
     )
-    per_show = shows.select("show_id", "room_id").join(room_seats, "room_id")
-    occupied = sold_pairs(tickets).withColumn("occupied", F.lit(True))
+    per_show = shows.select("show_id", "room_id").join(sold_seats(tickets), "show_id", "left")
     return (
-        per_show.join(occupied, ["show_id", "seat_id"], "left")
+        per_show.join(room_seats, "room_id")
         .select("show_id", "seat_id", "room_name", "row_label", "col_no", "label", "seat_type", "base_price",
-                F.coalesce("occupied", F.lit(False)).alias("occupied"))
+                F.coalesce(F.array_contains("sold", F.col("seat_id")), F.lit(False)).alias("occupied"))
     )
 
 

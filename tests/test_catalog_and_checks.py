@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -111,3 +112,15 @@ def test_quote_caps_per_order(spark):
     assert (q.seats, q.labels, q.subtotal, q.discount, q.total) == (2, "A1, B1", Decimal("35500.00"), Decimal("32000.00"), Decimal("3500.00"))
     charged = pricing.price_tickets(log, shows, seats, types, promos).agg(F.sum("paid_price")).first()[0]
     assert charged == Decimal("8000.00")
+
+
+@pytest.mark.parametrize("job", [seating.seat_map_job, seating.seat_rows_job])
+def test_seats_of_shows_are_not_dealt_out_one_by_one(spark, sf0001, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt_by = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert dealt_by and not any("seat_id" in keys for keys in dealt_by)
