@@ -82,7 +82,11 @@ UNIQUE_KEYS = [(t, [first_column(t)], None) for t in STORED_TABLES] + [
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table, key_name, key_value, rows) for key values held by two or more rows; NULL parts never clash."""
+    """(table, key_name, key_value, rows) for key values held by two or more rows; NULL parts never clash.
+
+    Values are counted in their own columns and become text only if they clash.  With one text column for all keys, Spark
+    would see equally partitioned parts and let each task hold the counts of every key at once.
+    """
     out = None
     for table, cols, status in UNIQUE_KEYS:
         df = tables[table]
@@ -92,9 +96,9 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
             else df.filter(F.col(cols[0]).isNotNull())
         name = ",".join(cols) + (f":{status}" if status else "")
         value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-        part = (df.groupBy(value.alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
+        part = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
                 .filter(F.col("rows") > 1)
-                .select(F.lit(table).alias("table"), F.lit(name).alias("key_name"), "key_value", "rows"))
+                .select(F.lit(table).alias("table"), F.lit(name).alias("key_name"), value.alias("key_value"), "rows"))
         out = part if out is None else out.unionByName(part)
     return out
 

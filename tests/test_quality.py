@@ -49,3 +49,12 @@ def test_unique_and_reference_findings(spark):
     assert ("tickets", "promo_id", 2, 99) in refs
     assert ("tickets", "seat_id", 4, None) not in refs
     assert sum(1 for r in refs if r[1] == "show_id") == 4
+
+
+def test_no_task_counts_several_keys(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = quality.check_unique_job(spark, sf0001).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert tasks == len(quality.UNIQUE_KEYS) * int(spark.conf.get("spark.sql.shuffle.partitions"))
