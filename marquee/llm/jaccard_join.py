@@ -34,6 +34,8 @@ from marquee.sources.tables import table_path
 BAND_GROWTH = 1.25
 # Assumed chance that an unrelated document holds a given n-gram; only costs depend on it, not results.
 SHARED_CHANCE = 0.1
+# Unrelated documents hardly ever share n-grams of so many words, so none are expected to meet by chance.
+RARELY_SHARED = 5
 FILTER_BITS = 22
 # The index is built in so many parts, one after the other, and only buckets with several members are kept of each.
 INDEX_PARTS = 4
@@ -79,6 +81,13 @@ def allocate(low: int, high: int, documents: int, percent: int) -> Band:
     return Band(plain, spare(differences + 1), False)
 
 
+def size_bands(limits: list[int], counts: dict[int, int], n: int, percent: int) -> list[Band]:
+    """The index of every size band, given the number of classes in each."""
+    met = counts if n < RARELY_SHARED else {}
+    return [allocate(low + 1, high, met.get(i, 0) + met.get(i + 1, 0), percent)
+            for i, (low, high) in enumerate(zip([0, *limits], limits))]
+
+
 def _sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct n-gram hashes) of every text."""
     inside, codes = texts.not_space(), texts.lower_ascii()
@@ -199,8 +208,7 @@ def _groups(docs: DataFrame, n: int, percent: int, key: str, text: str) -> DataF
     for limit in limits[:-1]:
         band = band + (F.col("size") > limit).cast("int")
     counts = dict(classes.where("size > 0").select("node", band.alias("band")).distinct().groupBy("band").count().collect())
-    bands = [allocate(low + 1, high, counts.get(i, 0) + counts.get(i + 1, 0), percent)
-             for i, (low, high) in enumerate(zip([0, *limits], limits))]
+    bands = size_bands(limits, counts, n, percent)
     parts = [materialize(shared_buckets(_members(docs, n, percent, limits, bands, part, INDEX_PARTS)), "shared-buckets")
              for part in range(INDEX_PARTS)]
     groups = similar_groups(reduce(DataFrame.unionAll, parts), lambda nodes: _sets_of(docs, n, nodes), percent)

@@ -70,6 +70,13 @@ def test_one_deletion_index_finds_the_same_groups(spark, copies, monkeypatch):
     assert Counter(tuple(r) for r in jaccard_join.jaccard_groups(table(spark, copies), 3, 90).collect()) == plain
 
 
+def test_long_texts_have_fewer_signatures_than_words():
+    limits = jaccard_join.band_limits(500)
+    band = jaccard_join.size_bands(limits, dict.fromkeys(range(len(limits)), 100_000), 5, 80)[-1]
+    items = np.unique(np.random.default_rng(1).integers(0, 1 << 64, 500, np.uint64))
+    assert len(jaccard_join._signatures(items, 0, band)) < len(items) / 2
+
+
 def test_benchmark_words_are_found_where_windows_occur(spark):
     item, short = prose(40), ["zzz", "yyy", "xxx"]
     texts = [(1, " ".join(prose(50) + item[5:15] + prose(50))), (2, " ".join(prose(50) + item[5:14] + prose(50))),
