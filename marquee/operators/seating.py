@@ -4,7 +4,8 @@
 with the seats of its own room (an equi-join on room, never a cross join) and
 marks the seats a sold ticket holds.  ``seat_rows`` and ``aisle_blocks`` shape
 the map the way the box-office screen draws it; their groups are one seat row,
-so they stay small whatever the data size.
+so they stay small whatever the data size.  A show's seats leave the map's last
+join together, so ``seat_rows`` nests them before its only shuffle.
 """
 
 from __future__ import annotations
