@@ -1,14 +1,17 @@
 """Scores texts by masked pseudo-likelihood: how well each word is predicted from the words on both sides.
 
 The network sees the ``SIDE`` words before and after a masked one: their embeddings, one table per offset, are
-added, passed through ``tanh`` and a softmax over output classes.  The most frequent words are classes of their
-own; the others share hashed classes, within which every distinct word is equally likely.  A document's score is
-the sum of the log-probabilities of all its words.
+added and squashed by ``x / (1 + |x|)``.  The word is then predicted in steps, each a distribution of its own: the ``HEAD``
+most frequent words or one of ``GROUPS`` groups; the class within the group; and within a class that several words
+share, the word itself, by its part of the class's occurrences in the corpus.  The most frequent words are classes of
+their own.  So every word of the corpus, however rare, has its own probability, and all of them add up to one.  A
+document's score is the sum of the log-probabilities of all its words.
 
 Word counts and weights come from the whole corpus.  In each round every task trains on its own documents,
 masking one word in ``MASK_ONE_IN`` by its place, so that over ``MASK_ONE_IN`` rounds every word of every text is
 masked once.  It starts from the weights of the round before; the weights of all tasks are then
-averaged by their number of masked words, piece by piece in parallel.  The model's size is fixed.
+averaged by their number of masked words, piece by piece in parallel.  The network's size is fixed; the table of word
+counts grows with the corpus.  Tasks carry the counts of up to ``LISTED`` frequent words, and a join adds all others.
 
 Words are runs of ASCII letters and digits and of other characters, with A-Z lower-cased.  Null and empty texts
 have no words and score 0.
@@ -17,6 +20,7 @@ have no words and score 0.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,23 +29,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import texts
-from marquee.sources.snapshots import materialize
+from marquee.sources.snapshots import materialize, with_row_keys
 from marquee.sources.tables import table_path
 
 SIDE = 2
 OFFSETS = [o for o in range(-SIDE, SIDE + 1) if o]
-KNOWN_INPUTS, HASHED_INPUTS = 1536, 511
-KNOWN_OUTPUTS, HASHED_OUTPUTS = 192, 64
+# Each of the most frequent words is a class of its own; all others share hashed classes.
+KNOWN_INPUTS, INPUT_BITS = 1536, 9
+KNOWN_OUTPUTS, OUTPUT_BITS = 384, 7
+HEAD, GROUPS = 16, 16
+LISTED = 1 << 18
 HIDDEN = 32
 MASK_ONE_IN = 2
 ROUNDS = MASK_ONE_IN
 RATE = 0.1
-BATCH = 1024
+BATCH = 2048
 PIECES = 64
 
-_INPUTS = KNOWN_INPUTS + HASHED_INPUTS + 1  # the last one stands for the edge of the text
-_OUTPUTS = KNOWN_OUTPUTS + HASHED_OUTPUTS
-_SHAPES = [(len(OFFSETS), _INPUTS, HIDDEN), (HIDDEN, _OUTPUTS), (_OUTPUTS,)]
+_EDGE = KNOWN_INPUTS + 2 ** INPUT_BITS  # stands for the edge of the text
+_OUTPUTS = KNOWN_OUTPUTS + 2 ** OUTPUT_BITS
+_MEMBERS = (_OUTPUTS - HEAD) // GROUPS
+_SHAPES = [(len(OFFSETS), _EDGE + 1, HIDDEN), (HIDDEN, HEAD + GROUPS), (HEAD + GROUPS,), (GROUPS, HIDDEN, _MEMBERS), (GROUPS, 1, _MEMBERS)]
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,57 +75,145 @@ def masked_places(w: texts.Words, turn: int) -> np.ndarray:
 
 
 class Vocabulary:
-    """Input and output classes of word hashes."""
-
-    def __init__(self, frequent: np.ndarray, types: np.ndarray) -> None:
-        """``frequent``: word hashes, most frequent first; ``types``: distinct words of each hashed output class."""
-        self.order = np.argsort(frequent)
-        self.sorted = frequent[self.order]
-        self.within = np.concatenate([np.zeros(KNOWN_OUTPUTS), -np.log(np.maximum(types, 1))]).astype(np.float32)
+    """Classes of word hashes, and the frequent words' counts."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, hashed: np.ndarray) -> None:
+        """``words``: hashes, most frequent first, with their ``counts``; ``hashed``: occurrences of all words by hash."""
+        known = words[:KNOWN_INPUTS]
+        self.order = np.argsort(known)
+        self.known = known[self.order]
+        own, own_counts = words[:KNOWN_OUTPUTS], counts[:KNOWN_OUTPUTS]
+        self.sizes = np.zeros(_OUTPUTS)  # occurrences of each output class
+        self.sizes[:len(own)] = own_counts
+        self.sizes[KNOWN_OUTPUTS:] = hashed - np.bincount(_top(own, OUTPUT_BITS), own_counts, len(hashed))
+        order = np.argsort(words)
+        self.listed, self.logs = words[order], np.log(counts[order])
 
     def classes(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Input and output class of every word."""
         rank = np.full(len(words), KNOWN_INPUTS)
-        if len(self.sorted):
-            at = np.minimum(np.searchsorted(self.sorted, words), len(self.sorted) - 1)
-            rank = np.where(self.sorted[at] == words, self.order[at], KNOWN_INPUTS)
-        inputs = np.where(rank < KNOWN_INPUTS, rank, KNOWN_INPUTS + (words % np.uint64(HASHED_INPUTS)).astype(np.int64))
-        outputs = np.where(rank < KNOWN_OUTPUTS, rank, KNOWN_OUTPUTS + (words >> np.uint64(58)).astype(np.int64))
-        return inputs, outputs
+        if len(self.known):
+            at = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
+            rank = np.where(self.known[at] == words, self.order[at], KNOWN_INPUTS)
+        return (np.where(rank < KNOWN_INPUTS, rank, KNOWN_INPUTS + _top(words, INPUT_BITS)),
+                np.where(rank < KNOWN_OUTPUTS, rank, KNOWN_OUTPUTS + _top(words, OUTPUT_BITS)))
 
+    def log_counts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithms of the words' counts, 0 for those not listed, and which ones are listed."""
+        if not len(self.listed):
+            return np.zeros(len(words)), np.zeros(len(words), bool)
+        at = np.minimum(np.searchsorted(self.listed, words), len(self.listed) - 1)
+        found = self.listed[at] == words
+        return np.where(found, self.logs[at], 0), found
 
-def corpus_vocabulary(docs: DataFrame) -> Vocabulary:
-    """The most frequent words of all texts, and how many distinct words share each hashed class."""
-    counts = materialize(docs.select("text").mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
-                         "word-counts")
-    frequent = np.array([r[0] for r in counts.orderBy(F.desc("n"), "word").limit(KNOWN_INPUTS).select("word").collect()], np.int64)
-    types = np.zeros(HASHED_OUTPUTS)
-    for k, n in counts.groupBy(F.shiftrightunsigned("word", 58)).count().collect():
-        types[k] = n
-    return Vocabulary(frequent.view(np.uint64), types)
+
+@dataclass(frozen=True)
+class Corpus:
+    """What tasks know of the corpus's words, and the table (word, n) of them all."""
+
+    vocabulary: Vocabulary
+    counts: DataFrame
+
+
+def _top(words: np.ndarray, bits: int) -> np.ndarray:
+    return (words >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _contexts(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, texts.Words]:
+def count_words(docs: DataFrame, most: int = LISTED) -> Corpus:
+    """Counts of every word of all texts; those of up to ``most`` words, the most frequent, go to all tasks."""
+    counts = materialize(docs.select("text").mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                         "word-counts")
+    # Few different counts occur, so the least count to list is found without sorting the words.
+    least, listed = None, 0
+    for n, words in counts.groupBy("n").count().orderBy(F.desc("n")).collect():
+        listed += words
+        if listed > most:
+            break
+        least = n
+    frequent = counts.where(F.col("n") >= least).toPandas() if least else pd.DataFrame({"word": [], "n": []}, dtype=np.int64)
+    frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
+    hashed = np.zeros(2 ** OUTPUT_BITS)
+    for k, n in counts.groupBy(F.shiftrightunsigned("word", 64 - OUTPUT_BITS)).agg(F.sum("n")).collect():
+        hashed[k] = n
+    return Corpus(Vocabulary(frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64), hashed), counts)
+
+
+def _contexts(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, texts.Words]:
     """For every word: its neighbours' input classes (one row per offset) and its output class."""
     w = texts.words(data, offsets, texts.alphanumeric(), texts.lower_ascii())
-    inputs, outputs = vocabulary.classes(w.hashes)
-    around = np.full((len(OFFSETS), len(inputs)), _INPUTS - 1)
+    inputs, own = vocabulary.classes(w.hashes)
+    around = np.full((len(OFFSETS), len(own)), _EDGE)
     for row, o in zip(around, OFFSETS, strict=True):
         here, there = (slice(-o, None), slice(None, o)) if o < 0 else (slice(None, -o), slice(o, None))
-        row[here] = np.where(w.doc[here] == w.doc[there], inputs[there], _INPUTS - 1)
-    return around, outputs, w.doc, w
+        row[here] = np.where(w.doc[here] == w.doc[there], inputs[there], _EDGE)
+    return around, own, w
 
 
 def _hidden(tables: np.ndarray, around: np.ndarray) -> np.ndarray:
-    total = tables[0][around[0]]
+    total = tables[0].take(around[0], axis=0)
     for table, row in zip(tables[1:], around[1:], strict=True):
-        total += table[row]
-    return np.tanh(total)
+        total += table.take(row, axis=0)
+    total /= 1 + np.abs(total)
+    return total
+
+
+def _softmax(hidden: np.ndarray, out: np.ndarray, bias: np.ndarray, own: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of all outputs, and the log-probabilities of those at ``own``."""
+    logits = hidden @ out
+    logits += bias
+    logits -= logits.max(axis=-1, keepdims=True)
+    chosen = logits[own]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[-1], np.float32)
+    logits /= total[..., None]
+    return logits, chosen - np.log(total[own[:-1]])
+
+
+class Grouped:
+    """The words of a batch that lie in groups, with the rows of each group side by side."""
+
+    def __init__(self, own: np.ndarray) -> None:
+        rest = np.flatnonzero(own >= HEAD)
+        member, group = np.divmod(own[rest] - HEAD, GROUPS)
+        self.first = own.copy()
+        self.first[rest] = HEAD + group
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        self.rows, self.group, self.member = rest[order], group[order], member[order]
+        sizes = np.bincount(group, minlength=GROUPS)
+        self.place = np.arange(len(rest)) - (np.cumsum(sizes) - sizes)[self.group]
+        self.most = int(sizes.max())
+
+    def spread(self, hidden: np.ndarray) -> np.ndarray:
+        """One block of rows for each group, filled up with zeros."""
+        blocks = np.zeros((GROUPS, self.most, HIDDEN), np.float32)
+        blocks[self.group, self.place] = hidden[self.rows]
+        return blocks
 
 
 def initial_weights() -> list[np.ndarray]:
     rng = np.random.default_rng(5)
-    return [(rng.standard_normal(_SHAPES[0]) * 0.1).astype(np.float32),
-            (rng.standard_normal(_SHAPES[1]) * 0.1).astype(np.float32), np.zeros(_SHAPES[2], np.float32)]
+    return [np.zeros(s, np.float32) if 1 in s[-2:] or len(s) == 1 else (rng.standard_normal(s) * 0.1).astype(np.float32) for s in _SHAPES]
+
+
+def corpus_weights(vocabulary: Vocabulary) -> list[np.ndarray]:
+    """Initial weights that predict every class as often as it occurs, whatever its neighbours."""
+    weights = initial_weights()
+    sizes = np.maximum(vocabulary.sizes, 0.01)
+    inner = sizes[HEAD:].reshape(_MEMBERS, GROUPS).T
+    weights[2][:] = np.log(np.concatenate([sizes[:HEAD], inner.sum(axis=1)]) / sizes.sum())
+    weights[4][:, 0] = np.log(inner / inner.sum(axis=1, keepdims=True))
+    return weights
+
+
+def class_scores(weights: list[np.ndarray], around: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log-probability of every word's class."""
+    tables, out, bias, inner_out, inner_bias = weights
+    hidden, g = _hidden(tables, around), Grouped(own)
+    _, scores = _softmax(hidden, out, bias, (np.arange(len(own)), g.first))
+    if g.most:
+        _, inner = _softmax(g.spread(hidden), inner_out, inner_bias, (g.group, g.place, g.member))
+        scores[g.rows] += inner
+    return scores
 
 
 class Trainer:
@@ -127,25 +223,40 @@ class Trainer:
         self.weights = [w.copy() for w in weights]
         self.squares = [np.full(w.shape, 1e-4, np.float32) for w in weights]
 
-    def step(self, around: np.ndarray, outputs: np.ndarray) -> None:
-        tables, out, bias = self.weights
-        hidden = _hidden(tables, around)
-        error = hidden @ out + bias
-        error -= error.max(axis=1, keepdims=True)
-        np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(outputs)), outputs] -= 1
-        error /= len(outputs)
-        inner = (error @ out.T) * (1 - hidden ** 2)
-        for w, s, g in ((out, self.squares[1], hidden.T @ error), (bias, self.squares[2], error.sum(axis=0))):
-            s += g ** 2
-            w -= RATE * g / np.sqrt(s)
-        for table, square, row in zip(tables, self.squares[0], around, strict=True):
+    def _move(self, k: int, gradient: np.ndarray) -> None:
+        self.squares[k] += gradient ** 2
+        self.weights[k] -= RATE * gradient / np.sqrt(self.squares[k])
+
+    def step(self, around: np.ndarray, own: np.ndarray) -> None:
+        tables, out, bias, inner_out, inner_bias = self.weights
+        hidden, g, share = _hidden(tables, around), Grouped(own), np.float32(1 / len(own))
+        at = (np.arange(len(own)), g.first)
+        error, _ = _softmax(hidden, out, bias, at)
+        error[at] -= 1
+        back = error @ out.T
+        moves = [(1, hidden.T @ error), (2, error.sum(axis=0))]
+        if g.most:
+            blocks, at = g.spread(hidden), (g.group, g.place, g.member)
+            error, _ = _softmax(blocks, inner_out, inner_bias, at)
+            error[at] -= 1
+            used = np.zeros((GROUPS, 1, g.most), np.float32)
+            used[g.group, 0, g.place] = 1
+            back[g.rows] += (error @ inner_out.transpose(0, 2, 1))[g.group, g.place]
+            moves += [(3, blocks.transpose(0, 2, 1) @ error), (4, used @ error)]
+        for k, gradient in moves:
+            self._move(k, gradient * share)
+        slope = 1 - np.abs(hidden)
+        back *= slope * slope * share
+        pairs = back.view(np.complex64)  # sums two numbers at a time
+        for table, square, row in zip(tables, self.squares[0], around.astype(np.int16), strict=True):
             order = np.argsort(row, kind="stable")
-            rows, starts = np.unique(row[order], return_index=True)
-            g = np.add.reduceat(inner[order], starts)
-            square[rows] += g ** 2
-            table[rows] -= RATE * g / np.sqrt(square[rows])
+            row = row[order]
+            starts = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+            rows = row[starts]
+            gradient = np.add.reduceat(pairs.take(order, axis=0), starts).view(np.float32)
+            squares = square.take(rows, axis=0) + gradient * gradient
+            square[rows] = squares
+            table[rows] -= RATE * gradient / np.sqrt(squares)
 
 
 def _train_round(docs: DataFrame, vocabulary, weights, turn: int) -> list[np.ndarray]:
@@ -155,10 +266,10 @@ def _train_round(docs: DataFrame, vocabulary, weights, turn: int) -> list[np.nda
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for _, data, offsets in texts.slices(batch.column(0)):
-                around, outputs, _, w = _contexts(data, offsets, vocabulary.value)
+                around, own, w = _contexts(data, offsets, vocabulary.value)
                 take = masked_places(w, turn)
                 masked += len(take)
-                waiting.append((around[:, take], outputs[take]))
+                waiting.append((around[:, take], own[take]))
                 if sum(len(o) for _, o in waiting) >= BATCH:
                     a, o = np.concatenate([a for a, _ in waiting], axis=1), np.concatenate([o for _, o in waiting])
                     for k in range(0, len(o), BATCH):
@@ -190,42 +301,46 @@ def _train_round(docs: DataFrame, vocabulary, weights, turn: int) -> list[np.nda
     return [w.reshape(s) for w, s in zip(np.split(flat, ends), _SHAPES, strict=True)]
 
 
-def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, list[np.ndarray]]:
-    """Vocabulary and network weights learned from every text of ``docs``."""
+def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[Corpus, list[np.ndarray]]:
+    """Word counts and network weights learned from every text of ``docs``."""
     context = docs.sparkSession.sparkContext
-    vocabulary, weights = corpus_vocabulary(docs), initial_weights()
-    shared = context.broadcast(vocabulary)
+    corpus = count_words(docs)
+    weights, shared = corpus_weights(corpus.vocabulary), context.broadcast(corpus.vocabulary)
     for turn in range(rounds):
         weights = _train_round(docs, shared, context.broadcast(weights), turn)
-    return vocabulary, weights
+    return corpus, weights
 
 
-def score_texts(docs: DataFrame, vocabulary: Vocabulary, weights: list[np.ndarray], key: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, corpus: Corpus, weights: list[np.ndarray], key: str = "doc_id") -> DataFrame:
     """``key``, ``n_words``, ``log_likelihood`` (sum over all words) and ``per_word`` (its mean; null without words)."""
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
+    model = docs.sparkSession.sparkContext.broadcast((corpus.vocabulary, weights))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, (tables, out, bias) = model.value
-        ones = np.ones(_OUTPUTS, np.float32)
+        vocabulary, weights = model.value
         for batch in batches:
             for first, data, offsets in texts.slices(batch.column("text")):
-                around, outputs, doc, w = _contexts(data, offsets, vocabulary)
-                each = vocabulary.within[outputs].astype(np.float64)
-                for k in range(0, len(outputs), BATCH):  # small enough for the processor's cache
-                    logits = _hidden(tables, around[:, k:k + BATCH]) @ out
-                    logits += bias
-                    own = logits[np.arange(len(logits)), outputs[k:k + BATCH]]
-                    top = logits.max(axis=1)
-                    logits -= top[:, None]
-                    each[k:k + BATCH] += own - top - np.log(np.exp(logits, out=logits) @ ones)
+                around, own, w = _contexts(data, offsets, vocabulary)
+                each = np.zeros(len(own))
+                for k in range(0, len(own), BATCH):  # small enough for the processor's cache
+                    each[k:k + BATCH] = class_scores(weights, around[:, k:k + BATCH], own[k:k + BATCH])
+                shared = np.flatnonzero(own >= KNOWN_OUTPUTS)
+                logs, listed = vocabulary.log_counts(w.hashes[shared])
+                each[shared] += logs - np.log(np.maximum(vocabulary.sizes[own[shared]], 1))
+                rare = shared[~listed]
                 n = len(w.counts)
+                ends = np.concatenate([[0], np.cumsum(np.bincount(w.doc[rare], minlength=n))])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).slice(first, n), pa.array(w.counts), pa.array(np.bincount(doc, each, n))],
-                    [key, "n_words", "log_likelihood"])
+                    [batch.column(key).slice(first, n), pa.array(w.counts), pa.array(np.bincount(w.doc, each, n)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(w.hashes[rare].view(np.int64)))],
+                    [key, "n_words", "known", "rare"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, "text").mapInArrow(scored, f"`{key}` {kind}, n_words long, log_likelihood double") \
-        .withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+    rows = with_row_keys(docs.select(key, "text").mapInArrow(scored, f"`{key}` {kind}, n_words long, known double, rare array<long>"), "_row")
+    rest = (rows.select("_row", F.explode("rare").alias("word")).join(corpus.counts, "word")
+            .groupBy("_row").agg(F.sum(F.log("n")).alias("rest")))
+    return (rows.join(rest, "_row", "left")
+            .select(key, "n_words", (F.col("known") + F.coalesce("rest", F.lit(0.0))).alias("log_likelihood"))
+            .withColumn("per_word", F.try_divide("log_likelihood", "n_words")))
 
 
 def text_scores_job(spark: SparkSession, source: str) -> DataFrame:

@@ -206,3 +206,15 @@ def test_training_raises_the_likelihood_of_ordered_text(spark):
     rows = pseudo_likelihood.score_texts(docs, words, weights).collect()
     assert sum(r.log_likelihood for r in rows) > before / 2
     assert {r.doc_id: (r.n_words, r.log_likelihood, r.per_word) for r in rows if r.doc_id > 90} == {98: (0, 0, None), 99: (0, 0, None)}
+
+
+def test_every_word_has_a_probability_of_its_own(spark):
+    """Words that share a class differ by their counts, whether tasks carry those or a join adds them."""
+    times = {f"w{i}": 1 + i % 9 for i in range(4000)}
+    docs = table(spark, [(i, " ".join(w for w, n in times.items() if n > i)) for i in range(9)])
+    words = table(spark, list(enumerate(times)))
+    for most in (1000, 10_000):
+        corpus = pseudo_likelihood.count_words(docs, most)
+        rows = pseudo_likelihood.score_texts(words, corpus, pseudo_likelihood.corpus_weights(corpus.vocabulary)).collect()
+        assert len(rows) == len(times) and abs(sum(np.exp(r.log_likelihood) for r in rows) - 1) < 0.01
+        assert all(abs(r.log_likelihood - np.log(times[f"w{r.doc_id}"] / sum(times.values()))) < 0.5 for r in rows)
