@@ -3,8 +3,8 @@
 Candidates come as members of buckets; a pair is linked only after the Jaccard similarity of the two
 sets is computed.  In a bucket everyone is first compared with one representative, so a large group
 of near copies costs one comparison for each member.  What that does not join is then compared
-across the groups found so far, so no link between buckets' members is lost; short bit sketches rule out
-most of those pairs inside the join.
+across the groups found so far, so no link between buckets' members is lost.  Short bit sketches rule out most
+pairs first, so only sets that may be similar to another one are moved as a whole.
 
 All steps are DataFrame joins and aggregations; each round is written to the shared folder, so
 lost executors cost one step and plans stay short.
@@ -51,6 +51,22 @@ def sketches(sets: DataFrame, listed: Callable[[Column], Column] = as_stored) ->
                                         for i in range(SKETCH_WORDS)])
 
 
+def _sketches_allow(percent: int) -> Column:
+    """Whether two sets, the second one's columns ending in _2, may be similar by their sketches."""
+    apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"s{i}_2"))) for i in range(1, SKETCH_WORDS)),
+                F.bit_count(F.col("s0").bitwiseXOR(F.col("s0_2"))))
+    return apart * (100 + percent) <= (F.col("size") + F.col("size_2")) * (100 - percent)
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int, listed: Callable[[Column], Column]) -> DataFrame:
+    """:func:`similar` for few of the ``sets``: only those in ``pairs`` are sent to the comparison."""
+    with scratch(pairs.sparkSession):
+        pairs = materialize(pairs, "near-pairs")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        near = materialize(sets.join(nodes, "node", "left_semi"), "near-sets")
+        return materialize(similar(pairs, near, percent, listed), "similar-pairs", keep=True)
+
+
 def shared_buckets(members: DataFrame) -> DataFrame:
     """``members`` (bucket, node) of the buckets that hold different nodes, with the number of their members."""
     bucket = Window.partitionBy("bucket")
@@ -77,24 +93,24 @@ def _groups(shared: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percen
         .groupBy("bucket").agg(F.max(F.struct("all", "node")).alias("most"), F.min(F.struct(F.xxhash64("node", F.pmod("bucket", F.lit(4))), "node")).alias("other"))
     starred = shared.join(central.select("bucket", F.explode(F.array("most.node", "other.node")).alias("rep")), "bucket")
     sets = materialize(sets_of(shared.select("node").distinct()), "compared-sets")
+    marks = materialize(sketches(sets, listed), "sketches")
     tried = starred.where("node <> rep").select(F.least("node", "rep").alias("a"), F.greatest("node", "rep").alias("b")).distinct()
-    links = materialize(similar(tried, sets, percent, listed), "first-links")
-    groups = materialize(components(links), "first-groups")
+    names = {c: f"{c}_2" for c in marks.columns}
+    tried = (tried.join(marks.withColumnRenamed("node", "a"), "a")
+             .join(marks.withColumnsRenamed({**names, "node": "b"}), "b").where(_sketches_allow(percent)).select("a", "b"))
+    groups = materialize(components(_compared(tried, sets, percent, listed)), "first-groups")
 
     placed = (shared.select("bucket", "node").join(groups, "node", "left")
               .select("bucket", "node", F.coalesce("component", "node").alias("component"))
               .withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
               .where("low <> high").drop("low", "high"))
     placed = materialize(placed, "open-buckets")
-    sketched = materialize(
-        placed.join(sketches(sets.join(placed.select("node").distinct(), "node", "left_semi"), listed), "node"), "sketched-buckets")
+    sketched = materialize(placed.join(marks, "node"), "sketched-buckets")
     other = sketched.select([F.col(c).alias(f"{c}_2") for c in sketched.columns])
     # The condition is part of the join, so pairs whose sketches rule them out are never rows.
-    apart = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"s{i}_2"))) for i in range(1, SKETCH_WORDS)),
-                F.bit_count(F.col("s0").bitwiseXOR(F.col("s0_2"))))
     near = ((F.col("bucket") == F.col("bucket_2")) & (F.col("node") < F.col("node_2")) & (F.col("component") != F.col("component_2"))
-            & (apart * (100 + percent) <= (F.col("size") + F.col("size_2")) * (100 - percent)))
+            & _sketches_allow(percent))
     rest = sketched.join(other, near).select(F.col("node").alias("a"), F.col("node_2").alias("b")).distinct()
-    more = similar(rest, sets, percent, listed)
+    more = _compared(rest, sets, percent, listed)
     known = groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     return components(known.unionAll(more))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -9,8 +10,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marquee.llm import credentials, decontamination, jaccard_join, language, line_dedup, mixing, pseudo_likelihood, quality
 from marquee.llm import texts as text_hashes
+from marquee.session import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, id string, size int, node string"
 RNG = random.Random(4)
@@ -218,3 +221,11 @@ def test_every_word_has_a_probability_of_its_own(spark):
         rows = pseudo_likelihood.score_texts(words, corpus, pseudo_likelihood.corpus_weights(corpus.vocabulary)).collect()
         assert len(rows) == len(times) and abs(sum(np.exp(r.log_likelihood) for r in rows) - 1) < 0.01
         assert all(abs(r.log_likelihood - np.log(times[f"w{r.doc_id}"] / sum(times.values()))) < 0.5 for r in rows)
+
+
+def test_pipeline_leaves_only_the_stages_results(spark, sf0001):
+    root = checkpoint_root(spark)
+    before = set(os.listdir(root))
+    assert corpus_pipeline.run(spark, sf0001).count() > 0
+    left = {f.rsplit("-", 1)[0] for f in set(os.listdir(root)) - before}
+    assert left == {name.replace(" ", "-") for name, _ in corpus_pipeline.STAGES}
