@@ -37,8 +37,8 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line")))
 
 
-def pieces(line: Column) -> Column:
-    """Distinct hashes of the pieces that start at every character; a line shorter than a piece is one piece."""
+def piece_hashes(line: Column) -> Column:
+    """Hashes of the pieces that start at every character, repeats included; a line shorter than a piece is one piece."""
     size = SHINGLE * WIDTH
 
     def cut(encoded: Column) -> Column:
@@ -46,19 +46,31 @@ def pieces(line: Column) -> Column:
         return F.transform(starts, lambda at: F.xxhash64(F.substring(encoded, at, F.lit(size))))
 
     # The outer transform encodes the line once for all its pieces.
-    return F.array_distinct(F.element_at(F.transform(F.array(F.encode(line, ENCODING)), cut), 1))
+    return F.element_at(F.transform(F.array(F.encode(line, ENCODING)), cut), 1)
+
+
+def pieces(line: Column) -> Column:
+    """The set of a line's pieces, as distinct hashes."""
+    return F.array_distinct(piece_hashes(line))
 
 
 def line_buckets(lines: DataFrame) -> DataFrame:
     """(bucket, node): one bucket for each band of a line's MinHash values."""
-    starts = [(b << 64) // BANDS - (1 << 63) for b in range(BANDS)]
-    ordered = (lines.select("node", F.sort_array(pieces(F.col("line"))).alias("own"))
-               .select("node", "own", F.sort_array(F.concat("own", F.array(*map(F.lit, starts)))).alias("all")))
+    starts = F.array(*[F.lit((b << 64) // BANDS - (1 << 63)) for b in range(BANDS)])
+    ordered = lines.select("node", F.sort_array(F.concat(piece_hashes(F.col("line")), starts)).alias("all"))
     # A row for each band keeps the generated code short enough for the JVM to compile.
-    banded = (ordered.select("node", "own", "all", F.posexplode(F.array(*map(F.lit, starts))).alias("band", "start"))
-              .select("node", "own", "band", (F.array_position("all", F.col("start")) - F.col("band") - 1).alias("before")))
-    chosen = [F.get("own", ((F.col("before") + r) % F.size("own")).cast("int")) for r in range(ROWS)]
-    return banded.select(F.xxhash64("band", *chosen).alias("bucket"), "node")
+    banded = (ordered.select("node", "all", F.posexplode(starts).alias("band", "start"))
+              .select("node", "all", "band", "start", F.array_position("all", F.col("start")).cast("int").alias("at")))
+    # Removing repeats from all hashes costs more than making them.  It is done only where the hashes behind a start
+    # are repeated or fewer than needed before the next start.
+    near = [F.get("all", F.col("at") + r) for r in range(ROWS)]
+    plain = near[-1] - F.col("start") < (1 << 64) // BANDS
+    for one, other in zip(near, near[1:]):
+        plain = plain & (one < other)
+    every = F.array_except(F.concat(F.slice("all", F.col("at"), F.size("all")), F.slice("all", F.lit(1), F.col("at"))), starts)
+    following = banded.select("node", "band", F.when(plain, F.array(*near)).otherwise(every).alias("next"))
+    chosen = [F.get("next", F.lit(r) % F.size("next")) for r in range(ROWS)]
+    return following.select(F.xxhash64("band", *chosen).alias("bucket"), "node")
 
 
 def repeated_lines(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:

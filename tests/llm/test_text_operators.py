@@ -145,6 +145,18 @@ def test_similar_lines_meet_in_a_bucket(spark):
     assert len(near) > 100 and sum(bool(buckets[a] & buckets[b]) for a, b in near) >= 0.95 * len(near)
 
 
+def test_lines_with_the_same_pieces_share_all_buckets(spark):
+    """Repeats within a line, made up for the test, do not count, however few different pieces it has."""
+    phrase = " ".join(prose(12)) + " "
+    lines = [phrase * 3, phrase * 4, "ab " * 50, "ab " * 60, "-" * 9, "-" * 300]
+    frame = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
+    buckets = {}
+    for r in line_dedup.line_buckets(frame).collect():
+        buckets.setdefault(r.node, []).append(r.bucket)
+    assert all(len(set(b)) == line_dedup.BANDS for b in buckets.values())
+    assert all(sorted(buckets[i]) == sorted(buckets[i + 1]) for i in (0, 2, 4)) and not set(buckets[0]) & set(buckets[2])
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     docs = table(spark, [(i, " ".join(prose(1 + i % 90))) for i in range(300)]).unionAll(
         table(spark, [(1000 + i, " ".join(prose(20))) for i in range(40)], source=None)).unionAll(
